@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 BYTE_ORDER_MARK = "\ufeff"
 
-# A JSON string literal, escapes included.
-_STRING_LITERAL = r'"(?:[^"\\]|\\.)*"'
+# A JSON string literal, escapes included. Possessive quantifiers keep the
+# regex engine from recursing once per character on long literals.
+_STRING_LITERAL = r'"(?:[^"\\]++|\\.)*+"'
 
 
 def strip_landing_text(line: Column) -> Column:

@@ -114,30 +114,38 @@ def recover_pending_upsert(spark: SparkSession, table_path: str, partition_col:
     return True
 
 
+def replace_by_key(key: str):
+    """Merge rule: batch rows replace current rows with an equal ``key``."""
+    def combine(current: DataFrame, batch: DataFrame) -> DataFrame:
+        return current.join(batch.select(key), on=key, how="left_anti").unionByName(batch)
+    return combine
+
+
 def upsert_partitions(spark: SparkSession, batch: DataFrame, table_path: str, key: str,
                       partition_col: str, schema: T.StructType, columns: Sequence[str],
-                      new_mark: dt.datetime | None = None) -> int:
+                      new_mark: dt.datetime | None = None, combine=None) -> int:
     """Replace rows of the table with an equal ``key`` and insert the rest.
 
     The key must determine the partition (here the day is part of the key),
     so only the partitions present in the batch are read and rewritten.
-    Returns the number of partitions rewritten.
+    ``combine(current, batch)`` may replace the merge rule (default:
+    :func:`replace_by_key`). Returns the number of partitions rewritten.
     """
     table_path = table_path.rstrip("/")
     journal = f"{table_path}/{JOURNAL_DIR}"
     batch = batch.select(*columns)
     if not path_exists(spark, table_path):
-        (batch.repartition(partition_col).write.mode("overwrite")
+        first = (combine(batch.limit(0), batch) if combine else batch).select(*columns)
+        (first.repartition(partition_col).write.mode("overwrite")
          .partitionBy(partition_col).parquet(table_path))
-        return batch.select(partition_col).distinct().count()
+        return spark.read.schema(schema).parquet(table_path).select(partition_col).distinct().count()
     recover_pending_upsert(spark, table_path, partition_col, schema, columns)
     days = [r[0] for r in batch.select(partition_col).distinct().collect()]
     if not days:
         return 0
     current = (spark.read.schema(schema).parquet(table_path)
                .where(F.col(partition_col).isin(days)).select(*columns))
-    kept = current.join(batch.select(key), on=key, how="left_anti")
-    merged = kept.unionByName(batch)
+    merged = (combine or replace_by_key(key))(current, batch).select(*columns)
     merged.write.mode("overwrite").parquet(journal)
     _set_journal_state(spark, table_path, "journaled", new_mark)
     _swap_in(spark, table_path, partition_col, schema, columns)
