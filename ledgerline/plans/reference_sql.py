@@ -48,3 +48,14 @@ def reference_sql(name: str) -> str:
         return body
     ctes = ",\n".join(f"{d} AS (\n{_text(d)}\n)" for d in deps)
     return f"WITH {ctes}\nSELECT * FROM (\n{body}\n)"
+
+
+def with_relations(body: str, needs: list[str]) -> str:
+    """``body`` with the named reference queries inlined as CTEs it can read."""
+    deps: list[str] = []
+    for name in needs:
+        for dep in _ordered_deps(name, []) + [name]:
+            if dep not in deps:
+                deps.append(dep)
+    ctes = ",\n".join(f"{d} AS (\n{_text(d)}\n)" for d in deps)
+    return f"WITH {ctes}\nSELECT * FROM (\n{body}\n)"

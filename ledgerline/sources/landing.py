@@ -62,9 +62,14 @@ def append_raw(rows: DataFrame, path: str) -> None:
 
 # Saved API responses.
 
+# Request times in saved JSON responses: ISO text with up to microseconds.
+RESPONSE_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"
+
+
 def read_api_responses(spark: SparkSession, path: str, fmt: str = "json") -> DataFrame:
     """Saved responses read with their declared schema (JSON lines by default)."""
-    return spark.read.schema(API_RESPONSE_SCHEMA).format(fmt).load(path)
+    return (spark.read.schema(API_RESPONSE_SCHEMA).format(fmt)
+            .option("timestampNTZFormat", RESPONSE_TIME_FORMAT).load(path))
 
 
 def split_api_responses(responses: DataFrame, source_api: str = DEFAULT_SOURCE) -> DataFrame:
@@ -107,11 +112,12 @@ def read_landing_files(spark: SparkSession, folder: str, glob: str | None = None
     ``file_name`` is the path relative to ``folder``. Files are found
     recursively, or by ``glob`` (relative to ``folder``) when given.
     """
-    reader = spark.read.option("wholetext", True)
+    # format("text").load(): DataFrameReader.text() would reset wholetext.
+    reader = spark.read.format("text").option("wholetext", True)
     if glob is None:
-        files = reader.option("recursiveFileLookup", True).text(folder)
+        files = reader.option("recursiveFileLookup", True).load(folder)
     else:
-        files = reader.text(f"{folder.rstrip('/')}/{glob}")
+        files = reader.load(f"{folder.rstrip('/')}/{glob}")
     return file_lines(files, qualified_root(spark, folder))
 
 
