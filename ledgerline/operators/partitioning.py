@@ -1,0 +1,20 @@
+"""Partitioning helpers for CPU-heavy stages that follow small scans."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_small_scan(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when its scan yields fewer partitions.
+
+    A table stored as one small file (or one row group) is read by a single
+    task; when expensive per-row work such as JSON parsing follows, spreading
+    the rows first lets every core share it. A scan that already has at
+    least as many partitions as the cluster has cores, the normal case for
+    large tables, is returned untouched, so no shuffle is added there.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.functions.columns import ntz_literal, surrogate_key
+from ledgerline.operators.partitioning import spread_small_scan
 from ledgerline.operators.ranking import keep_greatest
 from ledgerline.plans.tables import (
     path_exists,
@@ -100,14 +101,14 @@ def field_text(payload: Column, key: str) -> Column:
     return F.try_variant_get(payload, json_path(key), "string")
 
 
-def typed_field(payload: Column, key: str, kind: str) -> Column:
-    """Read one payload field as its staging type; unreadable values give NULL.
+def typed_text(text: Column, kind: str) -> Column:
+    """Read a field given as text (numbers as their digits) as its staging type.
 
     Numbers accept a JSON number or text holding a decimal number; the
     integer type keeps the integer part. Timestamps accept ISO text with
     ``T`` or a space, dropping any zone suffix without converting.
+    Unreadable values give NULL.
     """
-    text = field_text(payload, key)
     if kind == "string":
         return text
     if kind == "double":
@@ -120,6 +121,11 @@ def typed_field(payload: Column, key: str, kind: str) -> Column:
     raise ValueError(f"unknown field type {kind!r}")
 
 
+def typed_field(payload: Column, key: str, kind: str) -> Column:
+    """Read one payload field as its staging type; unreadable values give NULL."""
+    return typed_text(field_text(payload, key), kind)
+
+
 def readable(payload: Column, key: str, kind: str) -> Column:
     """False when the key holds a non-null value that cannot be read as ``kind``."""
     value = field_value(payload, key)
@@ -130,24 +136,34 @@ def readable(payload: Column, key: str, kind: str) -> Column:
 def parse_payloads(raw: DataFrame) -> DataFrame:
     """Raw rows with their payload parsed once into a ``payload`` variant.
 
-    The payload may be stored as JSON text or as a variant already.
+    The payload may be stored as JSON text or as a variant already. A raw
+    table read by fewer tasks than there are cores is spread first, as
+    parsing dominates the cost.
     """
     payload_type = raw.schema["raw_payload"].dataType
-    payload = (F.col("raw_payload") if isinstance(payload_type, T.VariantType)
-               else F.try_parse_json("raw_payload"))
-    return raw.select("ingestion_timestamp", payload.alias("payload"))
+    if isinstance(payload_type, T.VariantType):
+        return raw.select("ingestion_timestamp", F.col("raw_payload").alias("payload"))
+    spread = spread_small_scan(raw.select("ingestion_timestamp", "raw_payload"))
+    return spread.select("ingestion_timestamp", F.try_parse_json("raw_payload").alias("payload"))
+
+
+# All typed payload keys read as text in one pass over each parsed object.
+_TEXT_STRUCT = "struct<" + ",".join(f"`{key}`:string" for _, key, _ in PAYLOAD_FIELDS) + ">"
 
 
 def type_payloads(raw: DataFrame) -> DataFrame:
     """Typed snapshot rows, one per raw row whose payload has an ``id`` key.
 
     A JSON ``null`` id keeps its row as a NULL ``coin_id``; text is not
-    trimmed.
+    trimmed. The object is cast once to a struct of text fields, and each
+    field is then read as its type.
     """
     parsed = parse_payloads(raw)
     with_id = parsed.where(field_value(F.col("payload"), "id").isNotNull())
-    return with_id.select(
-        *[typed_field(F.col("payload"), key, kind).alias(name) for name, key, kind in PAYLOAD_FIELDS],
+    texts = with_id.select("ingestion_timestamp",
+                           F.try_variant_get("payload", "$", _TEXT_STRUCT).alias("__t"))
+    return texts.select(
+        *[typed_text(F.col("__t")[key], kind).alias(name) for name, key, kind in PAYLOAD_FIELDS],
         F.col("ingestion_timestamp").cast("timestamp_ntz").alias("ingestion_timestamp"),
         F.to_date("ingestion_timestamp").alias("ingestion_date"),
     )
