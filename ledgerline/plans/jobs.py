@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerline.checks import rules
 from ledgerline.plans import analytics, market_checks, marts
 from ledgerline.plans.staging import stage_snapshots
+from ledgerline.sources.landing import load_report, response_parse_report
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -262,6 +263,8 @@ def unreadable_payload_values(spark, tables_dir):
 
 
 def load_report_per_file(spark, tables_dir):
-    from ledgerline.sources.landing import load_report
-
     return load_report(table(spark, tables_dir, "landing_lines"))
+
+
+def api_response_report(spark, tables_dir):
+    return response_parse_report(table(spark, tables_dir, "api_responses"))
