@@ -1,10 +1,12 @@
 """DataFrame-to-DataFrame operators: dedup, ranking, reshaping, unions, set ops."""
 
 from ledgerline.operators.ranking import (
+    attach_single_value,
     column_values,
     deduplicate,
     keep_greatest,
     rank_columns,
+    single_value,
     top_k_per_group,
 )
 from ledgerline.operators.reshape import (
@@ -22,7 +24,7 @@ from ledgerline.operators.reshape import (
 from ledgerline.operators.setops import tagged_difference
 
 __all__ = [
-    "column_values", "deduplicate", "keep_greatest", "rank_columns", "top_k_per_group",
+    "attach_single_value", "single_value", "column_values", "deduplicate", "keep_greatest", "rank_columns", "top_k_per_group",
     "blank_strings_to_null", "date_spine", "filtered_columns", "generate_series",
     "group_by_position", "intervals_between", "pivot", "select_all_except", "union_relations",
     "unpivot", "tagged_difference",

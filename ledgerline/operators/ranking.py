@@ -91,3 +91,24 @@ def column_values(df: DataFrame, column: str, order_by: Column | None = None,
              F.col(quote(column)).asc_nulls_first()]
     out = counts.orderBy(*order)
     return out.limit(max_records) if max_records is not None else out
+
+
+def single_value(df: DataFrame, column: str | None = None, default=None,
+                 name: str = "value") -> DataFrame:
+    """A one-row DataFrame holding the first cell of ``df`` (or ``default`` when empty).
+
+    A NULL cell stays NULL; ``found`` tells a missing row from a NULL value.
+    The result has exactly one row, so attaching it to a table (see
+    :func:`attach_single_value`) is a broadcast of a bounded size.
+    """
+    col = column or df.columns[0]
+    first = df.select(F.col(quote(col)).alias(name)).limit(1)
+    agg = first.agg(F.count(F.lit(1)).alias("__n"), F.first(name, ignorenulls=False).alias(name))
+    value = F.when(F.col("__n") > 0, F.col(name)).otherwise(F.lit(default).cast(df.schema[col].dataType))
+    return agg.select(value.alias(name), (F.col("__n") > 0).alias("found"))
+
+
+def attach_single_value(df: DataFrame, scalar: DataFrame, name: str = "value") -> DataFrame:
+    """Add the one-row ``scalar`` result as a column ``name`` on every row of ``df``."""
+    one = scalar.select(F.col(quote(name)).alias(name)).limit(1).withColumn("__one", F.lit(1))
+    return df.withColumn("__one", F.lit(1)).join(F.broadcast(one), "__one", "left").drop("__one")

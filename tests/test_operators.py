@@ -155,3 +155,16 @@ def test_spread_small_scan(spark):
     assert sorted(r.i for r in spread.collect()) == list(range(20))
     wide = df.repartition(6)
     assert spread_small_scan(wide, min_partitions=4) is wide
+
+
+def test_single_value_default_and_null(spark):
+    from ledgerline.operators import attach_single_value, single_value
+
+    df = spark.createDataFrame([(5,), (7,)], "v int").coalesce(1)
+    assert tuple(single_value(df).first()) == (5, True)
+    assert tuple(single_value(df.limit(0), default=-1).first()) == (-1, False)
+    nulls = spark.createDataFrame([(None,)], "v int")
+    assert tuple(single_value(nulls, default=-1).first()) == (None, True)
+    table = spark.createDataFrame([("a",), ("b",)], "k string")
+    out = attach_single_value(table, single_value(df.limit(0), default=3), "v")
+    assert sorted(tuple(r) for r in out.collect()) == [("a", 3), ("b", 3)]
