@@ -166,5 +166,5 @@ def test_single_value_default_and_null(spark):
     nulls = spark.createDataFrame([(None,)], "v int")
     assert tuple(single_value(nulls, default=-1).first()) == (None, True)
     table = spark.createDataFrame([("a",), ("b",)], "k string")
-    out = attach_single_value(table, single_value(df.limit(0), default=3), "v")
+    out = attach_single_value(table, single_value(df.limit(0), default=3, name="v"), "v")
     assert sorted(tuple(r) for r in out.collect()) == [("a", 3), ("b", 3)]
