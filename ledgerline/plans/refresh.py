@@ -16,6 +16,7 @@ import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.checks import rules
@@ -104,5 +105,6 @@ def run_daily_refresh(spark: SparkSession, paths: RefreshPaths, as_of: dt.dateti
         except Exception:
             statuses.append("failed")
             failed = True
-    rows = [(i + 1, step, status) for i, (step, status) in enumerate(zip(STEPS, statuses))]
-    return spark.createDataFrame(rows, REPORT_SCHEMA)
+    rows = [F.struct(F.lit(i + 1).alias("step_order"), F.lit(step).alias("step"), F.lit(status).alias("status"))
+            for i, (step, status) in enumerate(zip(STEPS, statuses))]
+    return spark.range(1).select(F.inline(F.array(*rows)))

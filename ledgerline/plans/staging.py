@@ -193,6 +193,18 @@ def raw_after(raw: DataFrame, mark: dt.datetime | None) -> DataFrame:
     return raw if mark is None else raw.where(F.col("ingestion_timestamp") > ntz_literal(mark))
 
 
+def batch_days(raw: DataFrame) -> tuple[list[dt.date], dt.datetime | None]:
+    """Ingestion days a raw batch touches and its newest timestamp, from one cheap aggregate.
+
+    Only the timestamp column is read; the payloads are not parsed.
+    """
+    per_day = raw.groupBy(F.to_date("ingestion_timestamp").alias("d")).agg(
+        F.max("ingestion_timestamp").alias("m")).collect()
+    days = [r["d"] for r in per_day if r["d"] is not None]
+    marks = [r["m"] for r in per_day if r["m"] is not None]
+    return days, (max(marks) if marks else None)
+
+
 def run_incremental(spark: SparkSession, raw: DataFrame, target_path: str) -> dict:
     """One incremental run of the staging table stored at ``target_path``.
 
@@ -210,7 +222,7 @@ def run_incremental(spark: SparkSession, raw: DataFrame, target_path: str) -> di
         if existing is not None:
             mark = existing.agg(F.max("ingestion_timestamp")).first()[0]
     batch = raw_after(raw, mark)
-    new_mark = batch.agg(F.max("ingestion_timestamp")).first()[0]
+    days, new_mark = batch_days(batch)
     if new_mark is None:
         if not path_exists(spark, target_path):
             spark.createDataFrame([], STAGING_SCHEMA).write.mode("overwrite") \
@@ -218,11 +230,11 @@ def run_incremental(spark: SparkSession, raw: DataFrame, target_path: str) -> di
         return {"mark": mark, "new_mark": mark, "days": 0}
     new_mark = max(new_mark, mark) if mark else new_mark
     staged = stage_snapshots(batch)
-    days = upsert_partitions(spark, staged, target_path, key="surrogate_key",
-                             partition_col="ingestion_date", schema=STAGING_SCHEMA,
-                             columns=STAGING_COLUMNS, new_mark=new_mark)
+    written = upsert_partitions(spark, staged, target_path, key="surrogate_key",
+                                partition_col="ingestion_date", schema=STAGING_SCHEMA,
+                                columns=STAGING_COLUMNS, new_mark=new_mark, days=days)
     write_mark(spark, target_path, new_mark)
-    return {"mark": mark, "new_mark": new_mark, "days": days}
+    return {"mark": mark, "new_mark": new_mark, "days": written}
 
 
 def day_window(days: Sequence[dt.date]) -> Column:
@@ -248,8 +260,9 @@ def restage_days(spark: SparkSession, raw: DataFrame, target_path: str,
     row keep their current partition and are reported back.
     """
     days = sorted(set(days))
-    staged = stage_snapshots(raw.where(day_window(days)))
-    present = {r[0] for r in staged.select("ingestion_date").distinct().collect()}
+    chosen = raw.where(day_window(days))
+    present = set(batch_days(chosen)[0])
+    staged = stage_snapshots(chosen)
     if present:
         (staged.select(*STAGING_COLUMNS).repartition("ingestion_date")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

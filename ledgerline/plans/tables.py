@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerline.functions.columns import ntz_literal
+
 MARK_DIR = "_high_water_mark"
 JOURNAL_DIR = "_upsert_journal"
 JOURNAL_STATE_DIR = "_upsert_journal_state"
@@ -71,10 +73,22 @@ def read_mark(spark: SparkSession, table_path: str) -> dt.datetime | None:
     return row["mark"] if row else None
 
 
+def _one_row(spark: SparkSession, **values) -> DataFrame:
+    """A one-row DataFrame of literals, built on the JVM side."""
+    cols = []
+    for name, value in values.items():
+        if isinstance(value, dt.datetime) or (value is None and name == "mark"):
+            cols.append((ntz_literal(value) if value is not None
+                         else F.lit(None).cast("timestamp_ntz")).alias(name))
+        else:
+            cols.append(F.lit(value).alias(name))
+    return spark.range(1).select(*cols)
+
+
 def write_mark(spark: SparkSession, table_path: str, mark: dt.datetime) -> None:
     """Record the high-water mark after a successful write."""
     mark_path = f"{table_path.rstrip('/')}/{MARK_DIR}"
-    spark.createDataFrame([(mark,)], _MARK_SCHEMA).coalesce(1).write.mode("overwrite").parquet(mark_path)
+    _one_row(spark, mark=mark).write.mode("overwrite").parquet(mark_path)
 
 
 def _journal_state(spark: SparkSession, table_path: str):
@@ -87,7 +101,7 @@ def _journal_state(spark: SparkSession, table_path: str):
 def _set_journal_state(spark: SparkSession, table_path: str, state: str,
                        mark: dt.datetime | None) -> None:
     path = f"{table_path.rstrip('/')}/{JOURNAL_STATE_DIR}"
-    spark.createDataFrame([(state, mark)], _STATE_SCHEMA).coalesce(1).write.mode("overwrite").parquet(path)
+    _one_row(spark, state=state, mark=mark).write.mode("overwrite").parquet(path)
 
 
 def _swap_in(spark: SparkSession, table_path: str, partition_col: str,
@@ -123,11 +137,14 @@ def replace_by_key(key: str):
 
 def upsert_partitions(spark: SparkSession, batch: DataFrame, table_path: str, key: str,
                       partition_col: str, schema: T.StructType, columns: Sequence[str],
-                      new_mark: dt.datetime | None = None, combine=None) -> int:
+                      new_mark: dt.datetime | None = None, combine=None,
+                      days: Sequence | None = None) -> int:
     """Replace rows of the table with an equal ``key`` and insert the rest.
 
     The key must determine the partition (here the day is part of the key),
     so only the partitions present in the batch are read and rewritten.
+    ``days`` may name those partitions up front (a superset is harmless),
+    which saves computing the batch just to find them.
     ``combine(current, batch)`` may replace the merge rule (default:
     :func:`replace_by_key`). Returns the number of partitions rewritten.
     """
@@ -138,13 +155,20 @@ def upsert_partitions(spark: SparkSession, batch: DataFrame, table_path: str, ke
         first = (combine(batch.limit(0), batch) if combine else batch).select(*columns)
         (first.repartition(partition_col).write.mode("overwrite")
          .partitionBy(partition_col).parquet(table_path))
+        if days is not None:
+            return len(set(days))
         return spark.read.schema(schema).parquet(table_path).select(partition_col).distinct().count()
     recover_pending_upsert(spark, table_path, partition_col, schema, columns)
-    days = [r[0] for r in batch.select(partition_col).distinct().collect()]
+    if days is None:
+        days = [r[0] for r in batch.select(partition_col).distinct().collect()]
+    days = sorted(d for d in set(days) if d is not None) + ([None] if None in set(days) else [])
     if not days:
         return 0
-    current = (spark.read.schema(schema).parquet(table_path)
-               .where(F.col(partition_col).isin(days)).select(*columns))
+    present = [d for d in days if d is not None]
+    in_days = F.col(partition_col).isin(present) if present else F.lit(False)
+    if None in days:
+        in_days = in_days | F.col(partition_col).isNull()
+    current = spark.read.schema(schema).parquet(table_path).where(in_days).select(*columns)
     merged = (combine or replace_by_key(key))(current, batch).select(*columns)
     merged.write.mode("overwrite").parquet(journal)
     _set_journal_state(spark, table_path, "journaled", new_mark)

@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerline.plans.staging import (
     STAGING_COLUMNS,
     STAGING_SCHEMA,
+    batch_days,
     best_snapshots,
     type_payloads,
     with_surrogate_key,
@@ -34,10 +35,13 @@ def _best_of(current: DataFrame, batch: DataFrame) -> DataFrame:
 
 def merge_into_staging(spark: SparkSession, raw_batch: DataFrame, staging_path: str) -> int:
     """Merge one batch of raw rows into the staging table; returns days rewritten."""
+    days, _ = batch_days(raw_batch)
+    if not days:
+        return 0
     staged = with_surrogate_key(best_snapshots(type_payloads(raw_batch)))
     return upsert_partitions(spark, staged, staging_path, key="surrogate_key",
                              partition_col="ingestion_date", schema=STAGING_SCHEMA,
-                             columns=STAGING_COLUMNS, combine=_best_of)
+                             columns=STAGING_COLUMNS, combine=_best_of, days=days)
 
 
 def start_raw_to_staging(spark: SparkSession, raw_folder: str, staging_path: str, checkpoint: str,
