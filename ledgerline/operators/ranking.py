@@ -112,3 +112,46 @@ def attach_single_value(df: DataFrame, scalar: DataFrame, name: str = "value") -
     """Add the one-row ``scalar`` result as a column ``name`` on every row of ``df``."""
     one = scalar.select(F.col(quote(name)).alias(name)).limit(1).withColumn("__one", F.lit(1))
     return df.withColumn("__one", F.lit(1)).join(F.broadcast(one), "__one", "left").drop("__one")
+
+
+def ranks_by_counting(df: DataFrame, partition_by: Sequence[str], order_col: str,
+                      ranks: dict[str, bool], buckets: int = 64) -> DataFrame:
+    """SQL ``RANK()`` columns computed by counting, so no group lands in one task.
+
+    ``rank`` descending is 1 + the number of rows of the group with a
+    strictly greater value, ascending 1 + those strictly smaller. The rows'
+    values are first collapsed to ``(group, value, count)`` with a map-side
+    partial aggregate, so ties never pile up. Each group's distinct values
+    are then cut into ``buckets`` value ranges at approximate quantiles;
+    equal values always share a bucket, so the counts stay exact whatever
+    the quantile error. Within a bucket a window over its distinct values
+    gives the count below each value, and a prefix sum over the (small)
+    table of bucket totals adds the rows of lower buckets. The result joins
+    back to the rows on ``(group, value)``. Rows whose value is NULL get NULL
+    ranks. Output ranks are BIGINT.
+    """
+    g = [F.col(quote(c)) for c in partition_by]
+    v = F.col(quote(order_col))
+    keyed = df.where(v.isNotNull())
+    counts = keyed.groupBy(*g, v.alias("__v")).agg(F.count(F.lit(1)).alias("__c"))
+    if buckets > 1:
+        probs = [i / buckets for i in range(1, buckets)]
+        splits = counts.groupBy(*g).agg(F.percentile_approx("__v", probs, 10_000).alias("__splits"))
+        bucket = F.coalesce(F.size(F.filter("__splits", lambda s: s < F.col("__v"))), F.lit(0))
+        located = counts.join(splits, list(partition_by)).withColumn("__b", bucket).drop("__splits")
+    else:
+        located = counts.withColumn("__b", F.lit(0))
+    totals = located.groupBy(*g, "__b").agg(F.sum("__c").alias("__bc"))
+    by_bucket = Window.partitionBy(*g).orderBy("__b")
+    totals = (totals.withColumn("__below", F.coalesce(F.sum("__bc").over(
+                  by_bucket.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+              .withColumn("__n", F.sum("__bc").over(Window.partitionBy(*g))))
+    in_bucket = Window.partitionBy(*g, "__b").orderBy("__v")
+    located = located.withColumn("__lt", F.coalesce(F.sum("__c").over(
+        in_bucket.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    ranked = located.join(totals, list(partition_by) + ["__b"])
+    less = F.col("__below") + F.col("__lt")
+    greater = F.col("__n") - less - F.col("__c")
+    cols = [(1 + (greater if descending else less)).cast("bigint").alias(name) for name, descending in ranks.items()]
+    table = ranked.select(*g, F.col("__v").alias(order_col), *cols)
+    return df.join(table, list(partition_by) + [order_col], "left")

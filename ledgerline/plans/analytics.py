@@ -148,7 +148,7 @@ def market_concentration_daily(dominance: DataFrame, top: int = 10) -> DataFrame
     per_day = dominance.groupBy("report_date").agg(
         F.count(F.lit(1)).alias("coins"), F.max("total_market_cap_usd").alias("__total"),
         leader.alias("__leader"))
-    joined = per_day.join(top_sum, "report_date", "left")
+    joined = per_day.join(F.broadcast(top_sum), "report_date", "left")  # one row per day
     return joined.select(
         "report_date", "coins",
         (F.try_divide(F.col("__top_sum"), F.col("__total")) * 100).alias("top_ten_share_pct"),
@@ -164,7 +164,7 @@ def category_dominance_daily(staged: DataFrame, profiles: DataFrame) -> DataFram
     per = rows.groupBy("ingestion_date", "category_slug").agg(
         F.count(F.lit(1)).alias("coins"), F.sum("market_cap_usd").alias("market_cap_usd"))
     day = per.groupBy("ingestion_date").agg(F.sum("market_cap_usd").alias("__day_total"))
-    out = per.join(day, "ingestion_date", "left")
+    out = per.join(F.broadcast(day), "ingestion_date", "left")  # one row per day
     share = F.round(F.try_divide(F.col("market_cap_usd"), F.col("__day_total")) * 100, 4)
     return out.select("ingestion_date", "category_slug", "coins", "market_cap_usd", share.alias("share_pct"))
 

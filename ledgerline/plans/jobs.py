@@ -4,17 +4,25 @@ Every job takes ``(spark, tables_dir)``, reads the tables it needs from
 ``<tables_dir>/<name>.parquet`` and returns its result as a DataFrame.
 Parameters that a run fixes (an as-of time, thresholds, days) are keyword
 arguments with the values the jobs are usually run with.
+
+Jobs that publish a table (staging, summary, dominance, the quarantine,
+stored check offenders) write it under ``output_dir`` when given, else under
+a new folder in the session's checkpoint directory, and return what they
+stored.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.checks import rules
 from ledgerline.plans import analytics, market_checks, marts
-from ledgerline.plans.staging import stage_snapshots
+from ledgerline.plans.staging import read_staging, stage_snapshots
+from ledgerline.plans.tables import publish_view, replace_table
+from ledgerline.session import checkpoint_root
 from ledgerline.sources.landing import load_report, response_parse_report
 
 
@@ -23,53 +31,93 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def staged(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Staging rows rebuilt from the raw landing table."""
-    return stage_snapshots(table(spark, tables_dir, "market_raw"))
+def staged(spark: SparkSession, tables_dir: str, reused: bool = False) -> DataFrame:
+    """Staging rows rebuilt from the raw landing table.
+
+    With ``reused`` the rows are written once to a table under the
+    checkpoint folder and read back, cutting the lineage: a job that reads
+    them more than once (a total joined back to its rows, checks that both
+    count and store offenders) then parses the raw payloads only once.
+    """
+    rows = stage_snapshots(table(spark, tables_dir, "market_raw"))
+    if not reused:
+        return rows
+    path = output_path(spark, "staged_snapshots")
+    replace_table(rows, path)
+    return read_staging(spark, path)
+
+
+def output_path(spark: SparkSession, name: str, output_dir: str | None = None) -> str:
+    """Where a job publishes ``name``: under ``output_dir`` or a new checkpoint folder."""
+    root = output_dir.rstrip("/") if output_dir else f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    return f"{root}/{name}" if output_dir else root
 
 
 # Pipeline models.
 
-def stage_market_snapshots(spark, tables_dir):
-    return staged(spark, tables_dir)
+def stage_market_snapshots(spark, tables_dir, output_dir: str | None = None):
+    """Full rebuild of the staging table, partitioned by ingestion day."""
+    path = output_path(spark, "stg_market_snapshots", output_dir)
+    replace_table(staged(spark, tables_dir).repartition("ingestion_date"), path, partition_by=["ingestion_date"])
+    return read_staging(spark, path)
 
 
-def daily_market_summary(spark, tables_dir):
-    return marts.daily_market_summary(staged(spark, tables_dir))
+def daily_market_summary(spark, tables_dir, output_dir: str | None = None):
+    """The summary table, replaced in full."""
+    path = output_path(spark, "daily_market_summary", output_dir)
+    replace_table(marts.daily_market_summary(staged(spark, tables_dir)), path)
+    return spark.read.parquet(path)
 
 
-def market_dominance(spark, tables_dir):
-    return marts.market_dominance(staged(spark, tables_dir))
+def market_dominance(spark, tables_dir, output_dir: str | None = None):
+    """The dominance table, replaced in full and stored by day and rank."""
+    path = output_path(spark, "market_dominance", output_dir)
+    replace_table(marts.sorted_for_storage(marts.market_dominance(staged(spark, tables_dir, reused=True))), path)
+    return spark.read.parquet(path)
 
 
 def top_movers_daily(spark, tables_dir):
-    return marts.top_movers_daily(staged(spark, tables_dir))
+    """The movers mart, published as a view evaluated on read."""
+    return publish_view(marts.top_movers_daily(staged(spark, tables_dir, reused=True)), "top_movers_daily")
 
 
 def top_gainers_per_day(spark, tables_dir):
-    return marts.top_gainers(marts.top_movers_daily(staged(spark, tables_dir)))
+    return marts.top_gainers(marts.top_movers_daily(staged(spark, tables_dir, reused=True)))
 
 
 def top_losers_per_day(spark, tables_dir):
-    return marts.top_losers(marts.top_movers_daily(staged(spark, tables_dir)))
+    return marts.top_losers(marts.top_movers_daily(staged(spark, tables_dir, reused=True)))
 
 
 def top_dominant_coins(spark, tables_dir):
-    return marts.top_dominant(marts.market_dominance(staged(spark, tables_dir)))
+    return marts.top_dominant(marts.market_dominance(staged(spark, tables_dir, reused=True)))
 
 
-def staging_checks(spark, tables_dir):
-    return market_checks.staging_checks(staged(spark, tables_dir))
+def staging_checks(spark, tables_dir, output_dir: str | None = None):
+    """The nine staging checks; offending rows are stored per check."""
+    store = output_path(spark, "staging_check_failures", output_dir)
+    return market_checks.staging_checks(staged(spark, tables_dir, reused=True), store)
 
 
-def mart_checks(spark, tables_dir):
-    s = staged(spark, tables_dir)
+def mart_checks(spark, tables_dir, output_dir: str | None = None):
+    """The ten mart checks; offending rows are stored per mart and check."""
+    s = staged(spark, tables_dir, reused=True)
+    store = output_path(spark, "mart_check_failures", output_dir)
     return market_checks.mart_checks(marts.daily_market_summary(s), marts.market_dominance(s),
-                                     marts.top_movers_daily(s))
+                                     marts.top_movers_daily(s), store)
+
 
+def graded_check_report(spark, tables_dir, error_above: int = 100, output_dir: str | None = None,
+                        fail_on_error: bool = False):
+    """Staging checks graded against thresholds; with ``fail_on_error`` an error grade raises."""
+    from ledgerline.checks import raise_on_error
 
-def graded_check_report(spark, tables_dir, error_above: int = 100):
-    return market_checks.graded_staging_checks(staged(spark, tables_dir), error_above=error_above)
+    store = output_path(spark, "graded_check_failures", output_dir)
+    report = market_checks.graded_staging_checks(staged(spark, tables_dir, reused=True), error_above=error_above,
+                                                 store_path=store)
+    if fail_on_error:
+        raise_on_error(report)
+    return report
 
 
 # Checks and audits on staging rows.
@@ -99,7 +147,7 @@ def stale_coins(spark, tables_dir, as_of: dt.datetime = dt.datetime(2026, 4, 1))
 
 
 def missing_rank_positions(spark, tables_dir):
-    return analytics.missing_rank_positions(staged(spark, tables_dir))
+    return analytics.missing_rank_positions(staged(spark, tables_dir, reused=True))
 
 
 def unprofiled_coins(spark, tables_dir):
@@ -120,11 +168,11 @@ def latest_snapshot_per_coin(spark, tables_dir):
 
 
 def market_concentration_daily(spark, tables_dir):
-    return analytics.market_concentration_daily(marts.market_dominance(staged(spark, tables_dir)))
+    return analytics.market_concentration_daily(marts.market_dominance(staged(spark, tables_dir, reused=True)))
 
 
 def category_dominance_daily(spark, tables_dir):
-    return analytics.category_dominance_daily(staged(spark, tables_dir), table(spark, tables_dir, "coin_profiles"))
+    return analytics.category_dominance_daily(staged(spark, tables_dir, reused=True), table(spark, tables_dir, "coin_profiles"))
 
 
 def coin_venue_coverage(spark, tables_dir):
@@ -132,7 +180,7 @@ def coin_venue_coverage(spark, tables_dir):
 
 
 def coin_day_coverage(spark, tables_dir, start: str = "2026-01-01", end: str = "2026-04-01"):
-    return analytics.coin_day_coverage(staged(spark, tables_dir), analytics.calendar_days(spark, start, end))
+    return analytics.coin_day_coverage(staged(spark, tables_dir, reused=True), analytics.calendar_days(spark, start, end))
 
 
 def price_change_histogram(spark, tables_dir):
@@ -258,8 +306,11 @@ def payload_key_profile(spark, tables_dir):
     return analytics.payload_key_profile(table(spark, tables_dir, "market_raw"))
 
 
-def unreadable_payload_values(spark, tables_dir):
-    return analytics.unreadable_payload_values(table(spark, tables_dir, "market_raw"))
+def unreadable_payload_values(spark, tables_dir, output_dir: str | None = None):
+    """Unreadable payload values, written to a quarantine table."""
+    path = output_path(spark, "payload_quarantine", output_dir)
+    replace_table(analytics.unreadable_payload_values(table(spark, tables_dir, "market_raw")), path)
+    return spark.read.parquet(path)
 
 
 def load_report_per_file(spark, tables_dir):

@@ -5,12 +5,12 @@
   shuffle.
 * :func:`market_dominance` gives each coin's share of the day's tracked
   market cap: a grouped sum with a map-side partial step, joined back on the
-  day. The per-day totals table has one row per day, so Spark's size-checked
-  join selection broadcasts it; a window sum would instead shuffle every row
-  by day.
+  day. The per-day totals hold one row per day, a bound independent of the
+  row count, so they are broadcast; a window sum would instead shuffle every
+  row by day.
 * :func:`top_movers_daily` ranks each day's coins by 24-hour change in both
-  directions; :func:`top_gainers` and :func:`top_losers` keep the top five,
-  ties included.
+  directions by counting; :func:`top_gainers` and :func:`top_losers` keep
+  the top five, ties included.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.operators.ranking import rank_columns
+from ledgerline.operators.ranking import ranks_by_counting
 
 SUMMARY_COLUMNS = [
     "report_date", "coin_id", "symbol", "coin_name", "current_price_usd", "high_24h_usd",
@@ -66,7 +66,8 @@ def market_dominance(staged: DataFrame) -> DataFrame:
     NULL when the coin's cap is NULL or the day's total is 0 or NULL. Rows
     with a NULL day drop out of the join, as they have no day total.
     """
-    totals = daily_totals(staged)
+    # One row per day: a size bound that holds at any volume, so broadcast.
+    totals = F.broadcast(daily_totals(staged))
     joined = staged.join(totals, on="ingestion_date", how="inner")
     share = F.round(F.try_divide(F.col("market_cap_usd"), F.col("total_market_cap_usd")) * 100, 4)
     return joined.select(
@@ -86,14 +87,16 @@ def top_movers_daily(staged: DataFrame) -> DataFrame:
     """Every coin with a 24-hour change, ranked by gain and by loss within its day.
 
     Rows without a change are removed before ranking; ties share a rank and
-    leave gaps. Both ranks share one shuffle by day.
+    leave gaps. Ranks are counted rather than windowed over whole days (see
+    :func:`ledgerline.operators.ranking.ranks_by_counting`), so a day with
+    an outsized share of the rows is still split across many tasks.
     """
     movers = staged.where(F.col("price_change_pct_24h").isNotNull()).select(
         F.col("ingestion_date").alias("report_date"), "coin_id", "symbol", "coin_name",
         "current_price_usd", "price_change_pct_24h", "total_volume_usd", "market_cap_usd",
         "market_cap_rank")
-    ranked = rank_columns(movers, ["report_date"], "price_change_pct_24h",
-                          {"rank_by_gain": True, "rank_by_loss": False})
+    ranked = ranks_by_counting(movers, ["report_date"], "price_change_pct_24h",
+                               {"rank_by_gain": True, "rank_by_loss": False}, buckets=128)
     return ranked.select(*MOVERS_COLUMNS)
 
 

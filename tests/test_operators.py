@@ -168,3 +168,18 @@ def test_single_value_default_and_null(spark):
     table = spark.createDataFrame([("a",), ("b",)], "k string")
     out = attach_single_value(table, single_value(df.limit(0), default=3, name="v"), "v")
     assert sorted(tuple(r) for r in out.collect()) == [("a", 3), ("b", 3)]
+
+
+def test_ranks_by_counting_matches_window_rank(spark):
+    from ledgerline.operators.ranking import ranks_by_counting
+
+    rows = [("d1", float(v % 7), f"c{i}") for i, v in enumerate(range(40))] + \
+           [("d2", 1.0, "x"), ("d2", 1.0, "y"), ("d2", -3.5, "z"), ("d3", None, "n"), ("d3", 2.0, "m")]
+    df = spark.createDataFrame(rows, "day string, v double, coin string")
+    want = {(r.day, r.coin): (r.up, r.down) for r in
+            rank_columns(df.where("v IS NOT NULL"), ["day"], "v", {"up": True, "down": False}).collect()}
+    for buckets in (1, 3, 64):
+        got = ranks_by_counting(df, ["day"], "v", {"up": True, "down": False}, buckets=buckets)
+        got = {(r.day, r.coin): (r.up, r.down) for r in got.collect()}
+        assert got.pop(("d3", "n")) == (None, None)
+        assert got == want
