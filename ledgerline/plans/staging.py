@@ -151,6 +151,22 @@ def parse_payloads(raw: DataFrame) -> DataFrame:
 _TEXT_STRUCT = "struct<" + ",".join(f"`{key}`:string" for _, key, _ in PAYLOAD_FIELDS) + ">"
 
 
+def typed_rows(raw: DataFrame) -> DataFrame:
+    """Typed snapshot rows for every raw row, with ``__has_id`` telling whether the
+    payload has an ``id`` key (unparseable payloads have none)."""
+    parsed = parse_payloads(raw)
+    texts = parsed.select(
+        "ingestion_timestamp",
+        field_value(F.col("payload"), "id").isNotNull().alias("__has_id"),
+        F.try_variant_get("payload", "$", _TEXT_STRUCT).alias("__t"))
+    return texts.select(
+        *[typed_text(F.col("__t")[key], kind).alias(name) for name, key, kind in PAYLOAD_FIELDS],
+        F.col("ingestion_timestamp").cast("timestamp_ntz").alias("ingestion_timestamp"),
+        F.to_date("ingestion_timestamp").alias("ingestion_date"),
+        F.col("__has_id"),
+    )
+
+
 def type_payloads(raw: DataFrame) -> DataFrame:
     """Typed snapshot rows, one per raw row whose payload has an ``id`` key.
 
@@ -158,15 +174,7 @@ def type_payloads(raw: DataFrame) -> DataFrame:
     trimmed. The object is cast once to a struct of text fields, and each
     field is then read as its type.
     """
-    parsed = parse_payloads(raw)
-    with_id = parsed.where(field_value(F.col("payload"), "id").isNotNull())
-    texts = with_id.select("ingestion_timestamp",
-                           F.try_variant_get("payload", "$", _TEXT_STRUCT).alias("__t"))
-    return texts.select(
-        *[typed_text(F.col("__t")[key], kind).alias(name) for name, key, kind in PAYLOAD_FIELDS],
-        F.col("ingestion_timestamp").cast("timestamp_ntz").alias("ingestion_timestamp"),
-        F.to_date("ingestion_timestamp").alias("ingestion_date"),
-    )
+    return typed_rows(raw).where(F.col("__has_id")).drop("__has_id")
 
 
 def best_snapshots(typed: DataFrame) -> DataFrame:
@@ -174,6 +182,19 @@ def best_snapshots(typed: DataFrame) -> DataFrame:
     return keep_greatest(typed, STAGING_KEY, STAGING_ORDER)
 
 
+def best_keyed_snapshots(raw: DataFrame) -> DataFrame:
+    """Best typed row per key among raw rows whose payload has an ``id`` key.
+
+    The key-present test is applied after the aggregate, on a copy carried
+    through it: placed before, the optimizer would push it below the parse
+    and every payload would be parsed twice. Rows without the key form
+    groups of their own and are dropped at the end.
+    """
+    rows = typed_rows(raw).withColumn("__keep", F.col("__has_id"))
+    best = keep_greatest(rows, STAGING_KEY + ["__has_id"], STAGING_ORDER)
+    return best.where(F.col("__keep")).drop("__has_id", "__keep")
+
+
 def with_surrogate_key(df: DataFrame) -> DataFrame:
     """Add the staging key and put the columns in staging order."""
     keyed = df.withColumn("surrogate_key", surrogate_key(["coin_id", "ingestion_date"]))
@@ -182,7 +203,7 @@ def with_surrogate_key(df: DataFrame) -> DataFrame:
 
 def stage_snapshots(raw: DataFrame) -> DataFrame:
     """Full rebuild of the staging rows from a raw landing DataFrame."""
-    return with_surrogate_key(best_snapshots(type_payloads(raw)))
+    return with_surrogate_key(best_keyed_snapshots(raw))
 
 
 def raw_after(raw: DataFrame, mark: dt.datetime | None) -> DataFrame:

@@ -20,8 +20,8 @@ from ledgerline.plans.staging import (
     STAGING_COLUMNS,
     STAGING_SCHEMA,
     batch_days,
+    best_keyed_snapshots,
     best_snapshots,
-    type_payloads,
     with_surrogate_key,
 )
 from ledgerline.plans.tables import upsert_partitions
@@ -38,7 +38,7 @@ def merge_into_staging(spark: SparkSession, raw_batch: DataFrame, staging_path:
     days, _ = batch_days(raw_batch)
     if not days:
         return 0
-    staged = with_surrogate_key(best_snapshots(type_payloads(raw_batch)))
+    staged = with_surrogate_key(best_keyed_snapshots(raw_batch))
     return upsert_partitions(spark, staged, staging_path, key="surrogate_key",
                              partition_col="ingestion_date", schema=STAGING_SCHEMA,
                              columns=STAGING_COLUMNS, combine=_best_of, days=days)
