@@ -169,16 +169,60 @@ def category_dominance_daily(staged: DataFrame, profiles: DataFrame) -> DataFram
     return out.select("ingestion_date", "category_slug", "coins", "market_cap_usd", share.alias("share_pct"))
 
 
+def _open_count_events(periods: DataFrame, start: str, end: str) -> DataFrame:
+    """``+1`` at each non-empty period's start and ``-1`` at its end (none while open)."""
+    live = periods.where(F.col(end).isNull() | (F.col(start) < F.col(end)))
+    starts = live.select("coin_id", F.col(start).alias("d"), F.lit(1).alias("delta"))
+    ends = live.where(F.col(end).isNotNull()).select("coin_id", F.col(end).alias("d"), F.lit(-1).alias("delta"))
+    return starts.unionByName(ends)
+
+
+def _merged_venue_periods(listings: DataFrame) -> DataFrame:
+    """Each coin's listing periods on one venue merged into disjoint islands.
+
+    Gaps-and-islands within ``(coin_id, venue_id)``: a period opens a new
+    island when it starts after every earlier period of the pair has ended.
+    """
+    live = listings.where(F.col("listed_until").isNull() | (F.col("listed_from") < F.col("listed_until")))
+    far = F.lit("9999-12-31").cast("date")
+    w = Window.partitionBy("coin_id", "venue_id").orderBy("listed_from", "listing_id")
+    reach = F.max(F.coalesce("listed_until", far)).over(w.rowsBetween(Window.unboundedPreceding, -1))
+    marked = live.withColumn("__new", F.when(reach.isNull() | (F.col("listed_from") > reach), 1).otherwise(0))
+    islands = marked.withColumn("__island", F.sum("__new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    merged = islands.groupBy("coin_id", "venue_id", "__island").agg(
+        F.min("listed_from").alias("island_from"), F.max(F.coalesce("listed_until", far)).alias("__until"))
+    return merged.select("coin_id", "island_from",
+                         F.when(F.col("__until") == far, F.lit(None).cast("date")).otherwise(F.col("__until"))
+                         .alias("island_until"))
+
+
 def coin_venue_coverage(staged: DataFrame, listings: DataFrame) -> DataFrame:
-    """Per staged coin-day: listings open that day and distinct venues among them."""
-    s = staged.where(F.col("coin_id").isNotNull()).select("coin_id", "ingestion_date")
-    lst = listings.select(F.col("coin_id").alias("__lcoin"), "listing_id", "venue_id",
-                          "listed_from", "listed_until")
-    cond = ((s["coin_id"] == lst["__lcoin"]) & (lst["listed_from"] <= s["ingestion_date"])
-            & (lst["listed_until"].isNull() | (s["ingestion_date"] < lst["listed_until"])))
-    joined = s.join(lst, cond, "left")
-    return joined.groupBy("coin_id", "ingestion_date").agg(
-        F.count("listing_id").alias("open_listings"), F.count_distinct("venue_id").alias("open_venues"))
+    """Per staged coin-day: listings open that day and distinct venues among them.
+
+    A listing is open on day d when ``listed_from <= d`` and it is not yet
+    ended (``d < listed_until``). Rather than pairing each coin-day with each
+    listing, both counts come from a sweep: every non-empty period adds +1
+    at its start and -1 at its end, and the running sum over a coin's days,
+    read at each staged day, is the number open. Venues are counted the same
+    way over each venue's periods merged into disjoint islands. The sweep's
+    window holds one coin's staged days and period bounds, not its raw rows.
+    """
+    days = staged.where(F.col("coin_id").isNotNull()).select("coin_id", F.col("ingestion_date").alias("d"))
+    lst = listings.where(F.col("coin_id").isNotNull())
+    listing_events = _open_count_events(lst, "listed_from", "listed_until")
+    venue_events = _open_count_events(_merged_venue_periods(lst), "island_from", "island_until")
+    events = (listing_events.select("coin_id", "d", F.col("delta").alias("dl"), F.lit(0).alias("dv"))
+              .unionByName(venue_events.select("coin_id", "d", F.lit(0).alias("dl"), F.col("delta").alias("dv")))
+              .groupBy("coin_id", "d").agg(F.sum("dl").alias("dl"), F.sum("dv").alias("dv"))
+              .withColumn("__query", F.lit(0)))
+    queries = days.select("coin_id", "d", F.lit(0).alias("dl"), F.lit(0).alias("dv"), F.lit(1).alias("__query"))
+    sweep = Window.partitionBy("coin_id").orderBy("d", "__query").rowsBetween(Window.unboundedPreceding, 0)
+    swept = events.unionByName(queries).select(
+        "coin_id", "d", "__query", F.sum("dl").over(sweep).alias("open_listings"),
+        F.sum("dv").over(sweep).alias("open_venues"))
+    return swept.where(F.col("__query") == 1).select(
+        "coin_id", F.col("d").alias("ingestion_date"), F.col("open_listings").cast("bigint").alias("open_listings"),
+        F.col("open_venues").cast("bigint").alias("open_venues"))
 
 
 def coin_day_coverage(staged: DataFrame, calendar: DataFrame) -> DataFrame:
