@@ -124,6 +124,29 @@ def staging_fewer_than_raw(staged: DataFrame, raw: DataFrame) -> DataFrame:
     return out.select("day_a", "day_b", "count_our_model", "count_comparison_model", "row_count_delta")
 
 
+def staging_key_uniqueness(staged: DataFrame) -> DataFrame:
+    """Surrogate keys that occur more than once in the staging rows (should be none)."""
+    return rules.unique(staged, "surrogate_key", count_name="rows")
+
+
+def coin_price_jumps(staged: DataFrame, threshold_pct: float = 50.0) -> DataFrame:
+    """Staged days whose price moved more than ``threshold_pct`` from the coin's previous staged day.
+
+    The window runs per coin over its staged days, so its size is bounded by
+    the number of days, whatever the raw volume. A previous price of 0 or
+    NULL gives no comparison.
+    """
+    kept = staged.where(F.col("coin_id").isNotNull()).select("coin_id", "ingestion_date", "current_price_usd")
+    w = Window.partitionBy("coin_id").orderBy("ingestion_date")
+    prev = kept.withColumn("previous_date", F.lag("ingestion_date").over(w)) \
+        .withColumn("previous_price_usd", F.lag("current_price_usd").over(w))
+    change = F.try_divide(F.col("current_price_usd") - F.col("previous_price_usd"),
+                          F.abs(F.col("previous_price_usd"))) * 100
+    out = prev.withColumn("change_pct", change)
+    return out.where(F.abs(F.col("change_pct")) > F.lit(threshold_pct)).select(
+        "coin_id", "ingestion_date", "previous_date", "previous_price_usd", "current_price_usd", "change_pct")
+
+
 def latest_snapshot_per_coin(staged: DataFrame) -> DataFrame:
     """Each coin's most recent staged snapshot (one whole row per coin)."""
     cols = ["coin_id", "ingestion_date", "current_price_usd", "market_cap_usd", "market_cap_rank",

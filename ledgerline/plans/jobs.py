@@ -163,6 +163,14 @@ def staging_fewer_than_raw(spark, tables_dir):
     return analytics.staging_fewer_than_raw(staged(spark, tables_dir), table(spark, tables_dir, "market_raw"))
 
 
+def staging_key_uniqueness(spark, tables_dir):
+    return analytics.staging_key_uniqueness(staged(spark, tables_dir))
+
+
+def coin_price_jumps(spark, tables_dir, threshold_pct: float = 50.0):
+    return analytics.coin_price_jumps(staged(spark, tables_dir), threshold_pct)
+
+
 def latest_snapshot_per_coin(spark, tables_dir):
     return analytics.latest_snapshot_per_coin(staged(spark, tables_dir))
 
