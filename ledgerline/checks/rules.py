@@ -188,18 +188,79 @@ def relationships_where(child: DataFrame, column: str, parent: DataFrame, field:
     return kids.join(keys, kids[quote(column)] == keys["__parent_key"], "left_anti")
 
 
+_BUCKETABLE = ("byte", "short", "integer", "long", "float", "double", "decimal", "date", "timestamp",
+               "timestamp_ntz")
+
+
+def with_neighbours(df: DataFrame, partition_by: Sequence[str], order_cols: Sequence[str],
+                    carry: Sequence[str], buckets: int = 64) -> DataFrame:
+    """Add the previous and next row's ``carry`` values in order, and first/last flags.
+
+    Adds ``__prev_<c>``, ``__next_<c>``, ``__is_first`` and ``__is_last``.
+    With a partition this is a plain ``lag``/``lead`` window. Without one,
+    a window over the whole table would run in one task, so the rows are
+    split into value ranges of the first order column at approximate
+    quantiles (equal values share a range), each range is windowed on its
+    own, and the rows at range edges take their neighbours from a small
+    table of each range's first and last rows. Ties in the order are broken
+    by the carried columns, so the result does not depend on the split.
+    """
+    order = [_c(c) for c in list(order_cols) + [c for c in carry if c not in order_cols]]
+    if partition_by or not buckets or buckets < 2 or \
+            df.schema[order_cols[0]].dataType.typeName() not in _BUCKETABLE:
+        w = Window.partitionBy(*[_c(p) for p in partition_by]).orderBy(*order)
+        out = df
+        for c in carry:
+            out = out.withColumn(f"__prev_{c}", F.lag(_c(c)).over(w)).withColumn(f"__next_{c}", F.lead(_c(c)).over(w))
+        return (out.withColumn("__is_first", F.lag(F.lit(1)).over(w).isNull())
+                .withColumn("__is_last", F.lead(F.lit(1)).over(w).isNull()))
+    key = _c(order_cols[0])
+    probs = [i / buckets for i in range(1, buckets)]
+    splits = df.agg(F.percentile_approx(key, probs, 10_000)).first()[0] or []
+    dtype = df.schema[order_cols[0]].dataType
+    edges = F.array(*[F.lit(x).cast(dtype) for x in sorted(set(splits))]) if splits else F.array().cast(
+        f"array<{dtype.simpleString()}>")
+    bucket = F.when(key.isNull(), F.lit(-1)).otherwise(F.size(F.filter(edges, lambda e: e < key)))
+    b = df.withColumn("__nb", bucket)
+    w = Window.partitionBy("__nb").orderBy(*order)
+    local = b
+    for c in carry:
+        local = local.withColumn(f"__lag_{c}", F.lag(_c(c)).over(w)).withColumn(f"__lead_{c}", F.lead(_c(c)).over(w))
+    local = (local.withColumn("__first_b", F.lag(F.lit(1)).over(w).isNull())
+             .withColumn("__last_b", F.lead(F.lit(1)).over(w).isNull()))
+    names = list(dict.fromkeys(list(order_cols) + list(carry)))
+    packed = F.struct(*[_c(c).alias(c) for c in names])
+    ends = b.groupBy("__nb").agg(F.min(packed).alias("__lo"), F.max(packed).alias("__hi"))
+    by_range = Window.orderBy("__nb")  # one row per value range: a bounded, tiny window
+    ends = ends.select("__nb", F.lag("__hi").over(by_range).alias("__before"),
+                       F.lead("__lo").over(by_range).alias("__after"))
+    out = local.join(F.broadcast(ends), "__nb")
+    for c in carry:
+        out = (out.withColumn(f"__prev_{c}", F.when(F.col("__first_b"), F.col("__before")[c])
+                              .otherwise(F.col(f"__lag_{c}")))
+               .withColumn(f"__next_{c}", F.when(F.col("__last_b"), F.col("__after")[c])
+                           .otherwise(F.col(f"__lead_{c}"))))
+    out = (out.withColumn("__is_first", F.col("__first_b") & F.col("__before").isNull())
+           .withColumn("__is_last", F.col("__last_b") & F.col("__after").isNull()))
+    drop = ["__nb", "__first_b", "__last_b", "__before", "__after"] + \
+        [f"__lag_{c}" for c in carry] + [f"__lead_{c}" for c in carry]
+    return out.drop(*drop)
+
+
 def sequential_values(df: DataFrame, column: str, interval: int | float = 1,
                       datepart: str | None = None, group_by: Sequence[str] = (),
-                      order_by: str | None = None, previous_name: str | None = None) -> DataFrame:
+                      order_by: str | None = None, previous_name: str | None = None,
+                      buckets: int = 64) -> DataFrame:
     """Rows that are not the previous value plus ``interval`` (within each group).
 
     With ``datepart`` the step is that many calendar units. The first row of
     a group passes; gaps and repeats offend. Rows come back with the
-    previous value in ``previous_<column>`` (or ``previous_name``).
+    previous value in ``previous_<column>`` (or ``previous_name``). Without
+    groups the neighbours come from value ranges (see :func:`with_neighbours`).
     """
     prev_name = previous_name or f"previous_{column}"
-    w = Window.partitionBy(*[_c(g) for g in group_by]).orderBy(_c(order_by or column))
-    prev = F.lag(_c(column)).over(w)
+    flagged = with_neighbours(df, group_by, [order_by or column], [column], buckets)
+    prev = F.col(f"__prev_{column}")
     if datepart is None:
         expected = prev + F.lit(interval)
     elif datepart.lower() == "day" and isinstance(interval, int):
@@ -208,8 +269,9 @@ def sequential_values(df: DataFrame, column: str, interval: int | float = 1,
         expected = F.add_months(prev, interval)
     else:
         expected = F.timestamp_add(datepart.upper(), F.lit(interval), prev)
-    out = df.withColumn(prev_name, prev).withColumn("__expected", expected)
-    return out.where(F.col("__expected").isNotNull() & (_c(column) != F.col("__expected"))).drop("__expected")
+    out = flagged.withColumn(prev_name, prev).withColumn("__expected", expected)
+    out = out.where(F.col("__expected").isNotNull() & (_c(column) != F.col("__expected")))
+    return out.drop("__expected", f"__prev_{column}", f"__next_{column}", "__is_first", "__is_last")
 
 
 def mutually_exclusive_ranges(df: DataFrame, lower_bound_column: str, upper_bound_column: str,
@@ -230,15 +292,13 @@ def mutually_exclusive_ranges(df: DataFrame, lower_bound_column: str, upper_boun
            "required": lambda a, b: a < b}
     if gaps not in cmp:
         raise ValueError(f"gaps must be one of {sorted(cmp)}")
-    w = Window.partitionBy(*[_c(p) for p in partition_by]).orderBy(
-        _c(lower_bound_column), _c(upper_bound_column), *[_c(t) for t in tie_breakers])
+    order = [lower_bound_column, upper_bound_column, *tie_breakers]
+    flagged = with_neighbours(df, partition_by, order, [lower_bound_column])
     lo, hi = F.col("lower_bound"), F.col("upper_bound")
-    nxt = F.lead(_c(lower_bound_column)).over(w)
-    is_last = F.lead(F.lit(1)).over(w).isNull()
-    out = (df.withColumn("lower_bound", _c(lower_bound_column))
+    out = (flagged.withColumn("lower_bound", _c(lower_bound_column))
            .withColumn("upper_bound", _c(upper_bound_column))
-           .withColumn("next_lower_bound", nxt)
-           .withColumn("__is_last", is_last))
+           .withColumn("next_lower_bound", F.col(f"__next_{lower_bound_column}"))
+           .drop(f"__prev_{lower_bound_column}", f"__next_{lower_bound_column}", "__is_first"))
     lower_ok = F.coalesce((lo <= hi) if zero_length_range_allowed else (lo < hi), F.lit(False))
     next_ok = F.when(hi.isNull(), F.lit(False)).when(F.col("__is_last"), F.lit(True)).otherwise(
         F.coalesce(cmp[gaps](hi, F.col("next_lower_bound")), F.lit(False)))

@@ -215,3 +215,24 @@ def test_grading_thresholds(spark):
     assert threshold_holds(0, "< 1") and not threshold_holds(3, "!= 3")
     with pytest.raises(ValueError):
         threshold_holds(1, "more than one")
+
+
+def test_ungrouped_ordered_checks_split_into_ranges_match_one_window(spark):
+    import random
+
+    rnd = random.Random(3)
+    values = [rnd.choice([None] + list(range(30))) for _ in range(200)]
+    df = spark.createDataFrame([(i, v, None if v is None else v + rnd.choice([0, 1, 2]))
+                                for i, v in enumerate(values)], "id int, lo int, hi int")
+    for buckets in (1, 4, 16):
+        seq = sorted(tuple(r) for r in rules.sequential_values(df.select("lo"), "lo", buckets=buckets)
+                     .collect())
+        if buckets == 1:
+            want_seq = seq
+        assert seq == want_seq
+        rng = sorted(tuple(r) for r in rules.mutually_exclusive_ranges(df, "lo", "hi", tie_breakers=["id"])
+                     .select("id", "next_lower_bound", "lower_ok", "next_ok").collect())
+        one = rules.with_neighbours(df, [], ["lo", "hi", "id"], ["lo"], buckets=buckets)
+        brute = rules.with_neighbours(df, [], ["lo", "hi", "id"], ["lo"], buckets=1)
+        assert sorted(tuple(r) for r in one.collect()) == sorted(tuple(r) for r in brute.collect())
+        assert rng
