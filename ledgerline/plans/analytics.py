@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.checks import rules
 from ledgerline.functions.columns import (
+    degrees_to_radians,
     haversine_distance,
     safe_add,
     safe_divide,
@@ -440,14 +441,73 @@ def venue_pairs(venues: DataFrame) -> DataFrame:
                         haversine_distance("__lat1", "__lon1", "__lat2", "__lon2", unit="km").alias("distance_km"))
 
 
+# Grid cell sizes (chord length on the unit sphere) tried in turn by the
+# nearest-venue search; the last one puts every venue in every neighbourhood.
+NEAREST_GRID_LEVELS = (0.0002, 0.001, 0.005, 0.02, 0.08, 0.32, 1.28, 4.0)
+
+
+def _unit_vectors(venues: DataFrame) -> DataFrame:
+    lat, lon = degrees_to_radians("latitude"), degrees_to_radians("longitude")
+    return venues.select("venue_id", "latitude", "longitude",
+                         (F.cos(lat) * F.cos(lon)).alias("__x"), (F.cos(lat) * F.sin(lon)).alias("__y"),
+                         F.sin(lat).alias("__z"))
+
+
+def _cells(size: float):
+    return [F.floor(F.col(f"__{axis}") / F.lit(size)).cast("long").alias(f"__c{axis}") for axis in "xyz"]
+
+
 def nearest_venue(venues: DataFrame) -> DataFrame:
-    """For each usable venue, the closest other venue (ties to the smaller id) and the distance."""
-    p = venue_pairs(venues)
-    both = p.select(F.col("venue_id_a").alias("venue_id"), F.col("venue_id_b").alias("other"), "distance_km") \
-        .unionByName(p.select(F.col("venue_id_b").alias("venue_id"), F.col("venue_id_a").alias("other"), "distance_km"))
-    best = both.groupBy("venue_id").agg(F.min(F.struct("distance_km", "other")).alias("__b"))
-    return best.select("venue_id", F.col("__b.other").alias("nearest_venue_id"),
-                       F.col("__b.distance_km").alias("distance_km"))
+    """For each usable venue, the closest other venue (ties to the smaller id) and the distance.
+
+    An exact search without pairing every venue with every other: venues
+    become points on the unit sphere, bucketed into cubic grid cells; each
+    venue is compared only with venues in its 27 neighbouring cells. When
+    the best candidate's chord is within one cell size, no venue outside
+    the neighbourhood can be as close, so the answer is final; the rest
+    move to the next, coarser grid, and the last grid spans the sphere. The
+    unresolved venues of each round are checkpointed, so the plan does not
+    grow with the rounds.
+    """
+    points = _unit_vectors(usable_venues(venues))
+    pending = points.select("venue_id")
+    found = []
+    offsets = [(dx, dy, dz) for dx in (-1, 0, 1) for dy in (-1, 0, 1) for dz in (-1, 0, 1)]
+    neighbourhood = F.explode(F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"),
+                                                 F.lit(dz).alias("dz")) for dx, dy, dz in offsets]))
+    for i, size in enumerate(NEAREST_GRID_LEVELS):
+        last = i == len(NEAREST_GRID_LEVELS) - 1
+        data = points.select(F.col("venue_id").alias("other"), F.col("latitude").alias("__lat2"),
+                             F.col("longitude").alias("__lon2"), *_cells(size))
+        query = (points.join(pending, "venue_id", "left_semi")
+                 .select("venue_id", "latitude", "longitude", *_cells(size), neighbourhood.alias("__o"))
+                 .select("venue_id", "latitude", "longitude",
+                         (F.col("__cx") + F.col("__o.dx")).alias("__cx"),
+                         (F.col("__cy") + F.col("__o.dy")).alias("__cy"),
+                         (F.col("__cz") + F.col("__o.dz")).alias("__cz")))
+        pairs = query.join(data, ["__cx", "__cy", "__cz"]).where(F.col("venue_id") != F.col("other"))
+        lat1, lat2 = degrees_to_radians("latitude"), degrees_to_radians("__lat2")
+        lon1, lon2 = degrees_to_radians("longitude"), degrees_to_radians("__lon2")
+        h = (F.pow(F.sin((lat2 - lat1) / 2), 2)
+             + F.cos(lat1) * F.cos(lat2) * F.pow(F.sin((lon2 - lon1) / 2), 2))
+        scored = pairs.select("venue_id", "other",
+                              haversine_distance("latitude", "longitude", "__lat2", "__lon2", unit="km")
+                              .alias("distance_km"),
+                              (2 * F.sqrt(F.when(h > 1, F.lit(1.0)).otherwise(h))).alias("__chord"))
+        best = scored.groupBy("venue_id").agg(F.min(F.struct("distance_km", "other", "__chord")).alias("__b"))
+        certain = F.lit(True) if last else F.col("__b.__chord") <= F.lit(size * (1 - 1e-9))
+        done = best.where(certain).select("venue_id", F.col("__b.other").alias("nearest_venue_id"),
+                                          F.col("__b.distance_km").alias("distance_km")).checkpoint(eager=True)
+        found.append(done)
+        if last:
+            break
+        pending = pending.join(done.select("venue_id"), "venue_id", "left_anti").checkpoint(eager=True)
+        if pending.isEmpty():
+            break
+    out = found[0]
+    for part in found[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 # Raw-table profiling.

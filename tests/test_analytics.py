@@ -35,3 +35,34 @@ def test_coverage_sweep_equals_pairing(spark):
     got = {(r.coin_id, r.ingestion_date): (r.open_listings, r.open_venues)
            for r in coin_venue_coverage(staged, lst).collect()}
     assert got == brute_coverage(days, listings)
+
+
+def test_nearest_venue_grid_equals_brute_force(spark):
+    import math
+    import random
+
+    from ledgerline.plans.analytics import nearest_venue
+
+    rnd = random.Random(5)
+    pts = [(i, rnd.uniform(-89, 89), rnd.uniform(-180, 180)) for i in range(1, 60)]
+    pts += [(100, 48.85, 2.35), (101, 48.85, 2.35), (102, 48.8501, 2.3501),   # duplicates and a near point
+            (103, 90.0, 0.0), (104, -90.0, 0.0), (105, 0.0, 179.9999), (106, 0.0, -179.9999),
+            (107, None, 1.0)]
+
+    def km(a, b):
+        p1, p2 = a[1] * math.pi / 180, b[1] * math.pi / 180
+        l1, l2 = a[2] * math.pi / 180, b[2] * math.pi / 180
+        h = math.sin((p2 - p1) / 2) ** 2 + math.cos(p1) * math.cos(p2) * math.sin((l2 - l1) / 2) ** 2
+        return 2 * 3961 * math.asin(math.sqrt(min(h, 1.0))) * 1.60934
+
+    usable = [p for p in pts if p[1] is not None]
+    want = {}
+    for p in usable:
+        d, other = min((km(p, q), q[0]) for q in usable if q[0] != p[0])
+        want[p[0]] = (other, d)
+    df = spark.createDataFrame(pts, "venue_id long, latitude double, longitude double")
+    got = {r.venue_id: (r.nearest_venue_id, r.distance_km) for r in nearest_venue(df).collect()}
+    assert set(got) == set(want)
+    for k, (other, d) in want.items():
+        assert got[k][0] == other
+        assert abs(got[k][1] - d) < 1e-6
