@@ -7,6 +7,7 @@ Each function takes DataFrames and returns a DataFrame; the job wrappers in
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -441,9 +442,22 @@ def venue_pairs(venues: DataFrame) -> DataFrame:
                         haversine_distance("__lat1", "__lon1", "__lat2", "__lon2", unit="km").alias("distance_km"))
 
 
-# Grid cell sizes (chord length on the unit sphere) tried in turn by the
-# nearest-venue search; the last one puts every venue in every neighbourhood.
-NEAREST_GRID_LEVELS = (0.0002, 0.001, 0.005, 0.02, 0.08, 0.32, 1.28, 4.0)
+# The nearest-venue search starts with grid cells a quarter of the typical
+# spacing of n points on the unit sphere, sqrt(4 pi / n), grows them eightfold
+# per round, and ends with cells that put every venue in every neighbourhood.
+NEAREST_FIRST_CELL_FRACTION = 0.25
+NEAREST_CELL_GROWTH = 8.0
+NEAREST_LAST_CELL = 4.0
+
+
+def nearest_grid_levels(n: int) -> list[float]:
+    """Cell sizes (chord lengths) tried in turn for ``n`` points."""
+    size = NEAREST_FIRST_CELL_FRACTION * math.sqrt(4 * math.pi / max(n, 1))
+    levels = []
+    while size < 2.0:
+        levels.append(size)
+        size *= NEAREST_CELL_GROWTH
+    return levels + [NEAREST_LAST_CELL]
 
 
 def _unit_vectors(venues: DataFrame) -> DataFrame:
@@ -471,12 +485,13 @@ def nearest_venue(venues: DataFrame) -> DataFrame:
     """
     points = _unit_vectors(usable_venues(venues))
     pending = points.select("venue_id")
+    levels = nearest_grid_levels(points.count())
     found = []
     offsets = [(dx, dy, dz) for dx in (-1, 0, 1) for dy in (-1, 0, 1) for dz in (-1, 0, 1)]
     neighbourhood = F.explode(F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"),
                                                  F.lit(dz).alias("dz")) for dx, dy, dz in offsets]))
-    for i, size in enumerate(NEAREST_GRID_LEVELS):
-        last = i == len(NEAREST_GRID_LEVELS) - 1
+    for i, size in enumerate(levels):
+        last = i == len(levels) - 1
         data = points.select(F.col("venue_id").alias("other"), F.col("latitude").alias("__lat2"),
                              F.col("longitude").alias("__lon2"), *_cells(size))
         query = (points.join(pending, "venue_id", "left_semi")
@@ -494,14 +509,15 @@ def nearest_venue(venues: DataFrame) -> DataFrame:
                               haversine_distance("latitude", "longitude", "__lat2", "__lon2", unit="km")
                               .alias("distance_km"),
                               (2 * F.sqrt(F.when(h > 1, F.lit(1.0)).otherwise(h))).alias("__chord"))
-        best = scored.groupBy("venue_id").agg(F.min(F.struct("distance_km", "other", "__chord")).alias("__b"))
+        best = (scored.groupBy("venue_id").agg(F.min(F.struct("distance_km", "other", "__chord")).alias("__b"))
+                .checkpoint(eager=True))
         certain = F.lit(True) if last else F.col("__b.__chord") <= F.lit(size * (1 - 1e-9))
         done = best.where(certain).select("venue_id", F.col("__b.other").alias("nearest_venue_id"),
-                                          F.col("__b.distance_km").alias("distance_km")).checkpoint(eager=True)
+                                          F.col("__b.distance_km").alias("distance_km"))
         found.append(done)
         if last:
             break
-        pending = pending.join(done.select("venue_id"), "venue_id", "left_anti").checkpoint(eager=True)
+        pending = pending.join(done.select("venue_id"), "venue_id", "left_anti")
         if pending.isEmpty():
             break
     out = found[0]
