@@ -14,6 +14,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -135,6 +136,14 @@ def replace_by_key(key: str):
     return combine
 
 
+def existing_partitions(spark: SparkSession, table_path: str, partition_col: str) -> set[str]:
+    """Values of ``partition_col`` that have a folder in the table, as text."""
+    fs, p = _fs_path(spark, f"{table_path.rstrip('/')}/{partition_col}=*")
+    found = fs.globStatus(p) or []
+    prefix = f"{partition_col}="
+    return {str(st.getPath().getName())[len(prefix):] for st in found if st.isDirectory()}
+
+
 def upsert_partitions(spark: SparkSession, batch: DataFrame, table_path: str, key: str,
                       partition_col: str, schema: T.StructType, columns: Sequence[str],
                       new_mark: dt.datetime | None = None, combine=None,
@@ -164,14 +173,30 @@ def upsert_partitions(spark: SparkSession, batch: DataFrame, table_path: str, ke
     days = sorted(d for d in set(days) if d is not None) + ([None] if None in set(days) else [])
     if not days:
         return 0
-    present = [d for d in days if d is not None]
-    in_days = F.col(partition_col).isin(present) if present else F.lit(False)
-    if None in days:
-        in_days = in_days | F.col(partition_col).isNull()
-    current = spark.read.schema(schema).parquet(table_path).where(in_days).select(*columns)
-    merged = (combine or replace_by_key(key))(current, batch).select(*columns)
-    merged.write.mode("overwrite").parquet(journal)
-    _set_journal_state(spark, table_path, "journaled", new_mark)
-    _swap_in(spark, table_path, partition_col, schema, columns)
-    _set_journal_state(spark, table_path, "applied", new_mark)
+    stored = existing_partitions(spark, table_path, partition_col)
+    old = [d for d in days if d is not None and str(d) in stored]
+    new = [d for d in days if d is not None and str(d) not in stored]
+    both = bool(new) and (bool(old) or None in days)
+    if both:
+        # Both writes below read the batch; keep it rather than compute it twice.
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+    if new:
+        # Days the table lacks are written directly: a run stopped here is
+        # merged again, idempotently, by the next run.
+        fresh = batch.where(F.col(partition_col).isin(new))
+        fresh = (combine(fresh.limit(0), fresh) if combine else fresh).select(*columns)
+        (fresh.repartition(partition_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(partition_col).parquet(table_path))
+    if old or None in days:
+        in_days = F.col(partition_col).isin(old) if old else F.lit(False)
+        if None in days:
+            in_days = in_days | F.col(partition_col).isNull()
+        current = spark.read.schema(schema).parquet(table_path).where(in_days).select(*columns)
+        merged = (combine or replace_by_key(key))(current, batch.where(in_days)).select(*columns)
+        merged.write.mode("overwrite").parquet(journal)
+        _set_journal_state(spark, table_path, "journaled", new_mark)
+        _swap_in(spark, table_path, partition_col, schema, columns)
+        _set_journal_state(spark, table_path, "applied", new_mark)
+    if both:
+        batch.unpersist()
     return len(days)
