@@ -20,9 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.checks import rules
 from ledgerline.plans import analytics, market_checks, marts
-from ledgerline.plans.staging import read_staging, stage_snapshots
+from ledgerline.plans.staging import stage_snapshots
 from ledgerline.plans.tables import publish_view, replace_table
-from ledgerline.session import checkpoint_root
+from ledgerline.session import checkpoint_root_or_none
 from ledgerline.sources.landing import load_report, response_parse_report
 
 
@@ -42,15 +42,26 @@ def staged(spark: SparkSession, tables_dir: str, reused: bool = False) -> DataFr
     rows = stage_snapshots(table(spark, tables_dir, "market_raw"))
     if not reused:
         return rows
-    path = output_path(spark, "staged_snapshots")
-    replace_table(rows, path)
-    return read_staging(spark, path)
+    return publish(rows, output_path(spark, "staged_snapshots"))
 
 
-def output_path(spark: SparkSession, name: str, output_dir: str | None = None) -> str:
-    """Where a job publishes ``name``: under ``output_dir`` or a new checkpoint folder."""
-    root = output_dir.rstrip("/") if output_dir else f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-    return f"{root}/{name}" if output_dir else root
+def output_path(spark: SparkSession, name: str, output_dir: str | None = None) -> str | None:
+    """Where a job publishes ``name``: under ``output_dir`` or a new checkpoint folder.
+
+    None when neither is available; the job then returns its result unstored.
+    """
+    if output_dir:
+        return f"{output_dir.rstrip('/')}/{name}"
+    root = checkpoint_root_or_none(spark)
+    return f"{root}/{name}-{uuid.uuid4().hex[:12]}" if root else None
+
+
+def publish(df: DataFrame, path: str | None, partition_by: list[str] | None = None) -> DataFrame:
+    """Replace the table at ``path`` with ``df`` and return what was stored (``df`` without a path)."""
+    if path is None:
+        return df
+    replace_table(df, path, partition_by=partition_by or [])
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 # Pipeline models.
@@ -58,22 +69,19 @@ def output_path(spark: SparkSession, name: str, output_dir: str | None = None) -
 def stage_market_snapshots(spark, tables_dir, output_dir: str | None = None):
     """Full rebuild of the staging table, partitioned by ingestion day."""
     path = output_path(spark, "stg_market_snapshots", output_dir)
-    replace_table(staged(spark, tables_dir).repartition("ingestion_date"), path, partition_by=["ingestion_date"])
-    return read_staging(spark, path)
+    return publish(staged(spark, tables_dir).repartition("ingestion_date"), path, ["ingestion_date"])
 
 
 def daily_market_summary(spark, tables_dir, output_dir: str | None = None):
     """The summary table, replaced in full."""
     path = output_path(spark, "daily_market_summary", output_dir)
-    replace_table(marts.daily_market_summary(staged(spark, tables_dir)), path)
-    return spark.read.parquet(path)
+    return publish(marts.daily_market_summary(staged(spark, tables_dir)), path)
 
 
 def market_dominance(spark, tables_dir, output_dir: str | None = None):
     """The dominance table, replaced in full and stored by day and rank."""
     path = output_path(spark, "market_dominance", output_dir)
-    replace_table(marts.sorted_for_storage(marts.market_dominance(staged(spark, tables_dir, reused=True))), path)
-    return spark.read.parquet(path)
+    return publish(marts.sorted_for_storage(marts.market_dominance(staged(spark, tables_dir, reused=True))), path)
 
 
 def top_movers_daily(spark, tables_dir):
@@ -317,8 +325,7 @@ def payload_key_profile(spark, tables_dir):
 def unreadable_payload_values(spark, tables_dir, output_dir: str | None = None):
     """Unreadable payload values, written to a quarantine table."""
     path = output_path(spark, "payload_quarantine", output_dir)
-    replace_table(analytics.unreadable_payload_values(table(spark, tables_dir, "market_raw")), path)
-    return spark.read.parquet(path)
+    return publish(analytics.unreadable_payload_values(table(spark, tables_dir, "market_raw")), path)
 
 
 def load_report_per_file(spark, tables_dir):

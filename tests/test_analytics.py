@@ -66,3 +66,13 @@ def test_nearest_venue_grid_equals_brute_force(spark):
     for k, (other, d) in want.items():
         assert got[k][0] == other
         assert abs(got[k][1] - d) < 1e-6
+
+
+def test_jobs_return_unstored_results_without_a_checkpoint_folder(spark, monkeypatch):
+    from ledgerline.plans import jobs
+
+    monkeypatch.setattr(jobs, "checkpoint_root_or_none", lambda s: None)
+    assert jobs.output_path(spark, "x") is None
+    df = spark.createDataFrame([(1,)], "v int")
+    assert jobs.publish(df, None) is df
+    assert jobs.output_path(spark, "x", "/shared/out") == "/shared/out/x"
