@@ -90,14 +90,17 @@ def top_movers_daily(spark, tables_dir):
 
 
 def top_gainers_per_day(spark, tables_dir):
+    """Movers with ``rank_by_gain <= k``; ties can give more than k rows a day."""
     return marts.top_gainers(marts.top_movers_daily(staged(spark, tables_dir, reused=True)))
 
 
 def top_losers_per_day(spark, tables_dir):
+    """Movers with ``rank_by_loss <= k``; ties can give more than k rows a day."""
     return marts.top_losers(marts.top_movers_daily(staged(spark, tables_dir, reused=True)))
 
 
 def top_dominant_coins(spark, tables_dir):
+    """The ``k`` most dominant coin-days."""
     return marts.top_dominant(marts.market_dominance(staged(spark, tables_dir, reused=True)))
 
 
@@ -131,100 +134,124 @@ def graded_check_report(spark, tables_dir, error_above: int = 100, output_dir: s
 # Checks and audits on staging rows.
 
 def price_within_daily_range(spark, tables_dir):
+    """Snapshots whose price lies outside the day's low-high band; NULL passes."""
     return analytics.price_within_daily_range(staged(spark, tables_dir))
 
 
 def constant_price_coins(spark, tables_dir):
+    """Coins with exactly one distinct non-NULL price across all their days."""
     return analytics.constant_price_coins(staged(spark, tables_dir))
 
 
 def coins_without_rank(spark, tables_dir):
+    """Coins that never carry a market-cap rank."""
     return analytics.coins_without_rank(staged(spark, tables_dir))
 
 
 def change_fill_rate_by_day(spark, tables_dir):
+    """Days whose share of snapshots with a 24-hour change is outside the bounds."""
     return analytics.change_fill_rate_by_day(staged(spark, tables_dir))
 
 
 def snapshot_day_sequence(spark, tables_dir):
+    """Staged days that do not follow the coin's previous staged day by one day."""
     return analytics.snapshot_day_sequence(staged(spark, tables_dir))
 
 
 def stale_coins(spark, tables_dir, as_of: dt.datetime = dt.datetime(2026, 4, 1)):
+    """Coins whose newest quote update is older than ``as_of`` minus ``days``."""
     return analytics.stale_coins(staged(spark, tables_dir), as_of)
 
 
 def missing_rank_positions(spark, tables_dir):
+    """Per staged day, the rank positions 1..``top`` that no coin holds."""
     return analytics.missing_rank_positions(staged(spark, tables_dir, reused=True))
 
 
 def unprofiled_coins(spark, tables_dir):
+    """Staged snapshots from ``since`` whose coin has no active profile."""
     return analytics.unprofiled_coins(staged(spark, tables_dir), table(spark, tables_dir, "coin_profiles"))
 
 
 def staging_rowcount_vs_archive(spark, tables_dir):
+    """Rows per day in staging against the archive, days from either side kept."""
     return analytics.staging_rowcount_vs_archive(staged(spark, tables_dir),
                                                  table(spark, tables_dir, "daily_quote_archive"))
 
 
 def staging_fewer_than_raw(spark, tables_dir):
+    """Per ingestion day, whether staging holds strictly fewer rows than raw."""
     return analytics.staging_fewer_than_raw(staged(spark, tables_dir), table(spark, tables_dir, "market_raw"))
 
 
 def staging_key_uniqueness(spark, tables_dir):
+    """Surrogate keys that occur more than once in the staging rows (should be none)."""
     return analytics.staging_key_uniqueness(staged(spark, tables_dir))
 
 
 def coin_price_jumps(spark, tables_dir, threshold_pct: float = 50.0):
+    """Staged days whose price moved more than ``threshold_pct`` from the coin's previous staged day."""
     return analytics.coin_price_jumps(staged(spark, tables_dir), threshold_pct)
 
 
 def latest_snapshot_per_coin(spark, tables_dir):
+    """Each coin's most recent staged snapshot (one whole row per coin)."""
     return analytics.latest_snapshot_per_coin(staged(spark, tables_dir))
 
 
 def market_concentration_daily(spark, tables_dir):
+    """Per day: coins, share of the ``top`` largest caps (ties included), and the leader."""
     return analytics.market_concentration_daily(marts.market_dominance(staged(spark, tables_dir, reused=True)))
 
 
 def category_dominance_daily(spark, tables_dir):
+    """Per day and profile category slug: coins, their market cap and share of the day."""
     return analytics.category_dominance_daily(staged(spark, tables_dir, reused=True), table(spark, tables_dir, "coin_profiles"))
 
 
 def coin_venue_coverage(spark, tables_dir):
+    """Per staged coin-day: listings open that day and distinct venues among them."""
     return analytics.coin_venue_coverage(staged(spark, tables_dir), table(spark, tables_dir, "venue_listings"))
 
 
 def coin_day_coverage(spark, tables_dir, start: str = "2026-01-01", end: str = "2026-04-01"):
+    """Calendar days inside each coin's staged period on which it has no snapshot."""
     return analytics.coin_day_coverage(staged(spark, tables_dir, reused=True), analytics.calendar_days(spark, start, end))
 
 
 def price_change_histogram(spark, tables_dir):
+    """Daily counts per equal-width bucket of 24-hour change, with under- and overflow."""
     return analytics.price_change_histogram(staged(spark, tables_dir))
 
 
 def safe_market_ratios(spark, tables_dir):
+    """NULL-safe derived ratios and sums from the daily summary."""
     return analytics.safe_market_ratios(marts.daily_market_summary(staged(spark, tables_dir)))
 
 
 def unpivot_daily_metrics(spark, tables_dir):
+    """The daily summary as ``(report_date, coin_id, field_name, value)``, value DOUBLE."""
     return analytics.unpivot_daily_metrics(marts.daily_market_summary(staged(spark, tables_dir)))
 
 
 def archive_equality(spark, tables_dir):
+    """Distinct ``(coin_id, quote_date, rank)`` rows found in only one of staging and archive."""
     return analytics.archive_equality(staged(spark, tables_dir), table(spark, tables_dir, "daily_quote_archive"))
 
 
 def coin_cardinality_match(spark, tables_dir):
+    """Coin frequency pairs that differ between staging and the archive."""
     return analytics.coin_cardinality_match(staged(spark, tables_dir),
                                             table(spark, tables_dir, "daily_quote_archive"))
 
 
 def rank_matches_archive(spark, tables_dir):
+    """Staged coin-days whose rank differs, NULL-safely, from the archived rank."""
     return analytics.rank_matches_archive(staged(spark, tables_dir), table(spark, tables_dir, "daily_quote_archive"))
 
 
 def union_archive_and_staging(spark, tables_dir):
+    """The archive and the staged snapshots stacked by column name, tagged by source."""
     return analytics.union_archive_and_staging(table(spark, tables_dir, "daily_quote_archive"),
                                                staged(spark, tables_dir))
 
@@ -232,93 +259,115 @@ def union_archive_and_staging(spark, tables_dir):
 # Reference-table audits and reshaping.
 
 def shared_symbols(spark, tables_dir):
+    """Ticker symbols used by more than one profile, compared exactly."""
     return analytics.shared_symbols(table(spark, tables_dir, "coin_profiles"))
 
 
 def unknown_listing_status(spark, tables_dir):
+    """Listing status values outside the accepted set, with their counts."""
     return analytics.unknown_listing_status(table(spark, tables_dir, "venue_listings"))
 
 
 def forbidden_quote_assets(spark, tables_dir):
+    """The forbidden quote assets that occur at least once."""
     return analytics.forbidden_quote_assets(table(spark, tables_dir, "venue_listings"))
 
 
 def blank_descriptions(spark, tables_dir):
+    """Profiles whose description is empty or only spaces."""
     return analytics.blank_descriptions(table(spark, tables_dir, "coin_profiles"))
 
 
 def duplicate_archive_quotes(spark, tables_dir):
+    """Coin-days exported more than once."""
     return analytics.duplicate_archive_quotes(table(spark, tables_dir, "daily_quote_archive"))
 
 
 def orphan_listing_venues(spark, tables_dir):
+    """Listings (with a status) whose venue is missing from the venue list."""
     return analytics.orphan_listing_venues(table(spark, tables_dir, "venue_listings"),
                                            table(spark, tables_dir, "exchange_venues"))
 
 
 def overlapping_listings(spark, tables_dir):
+    """Listing periods of a coin on a venue that are empty or overlap the next one."""
     return analytics.overlapping_listings(table(spark, tables_dir, "venue_listings"))
 
 
 def homepage_hosts(spark, tables_dir):
+    """Profiles per homepage host (text rules; NULL one value)."""
     return analytics.homepage_hosts(table(spark, tables_dir, "coin_profiles"))
 
 
 def venue_distances(spark, tables_dir):
+    """Every pair of usable venues with ``venue_id_a < venue_id_b`` and their distance."""
     return analytics.venue_pairs(table(spark, tables_dir, "exchange_venues"))
 
 
 def nearest_venue(spark, tables_dir):
+    """For each usable venue, the closest other venue (ties to the smaller id) and the distance."""
     return analytics.nearest_venue(table(spark, tables_dir, "exchange_venues"))
 
 
 def select_all_except(spark, tables_dir):
+    """Coin profiles without description and update time, columns prefixed ``profile_``."""
     return analytics.select_profile_columns(table(spark, tables_dir, "coin_profiles"))
 
 
 def blank_to_null(spark, tables_dir):
+    """Coin profiles with every empty text value turned into NULL."""
     return analytics.blank_profile_text_to_null(table(spark, tables_dir, "coin_profiles"))
 
 
 def pivot_quote_assets(spark, tables_dir):
+    """One row per coin with a listing count per quote asset (0 when none)."""
     return analytics.pivot_quote_assets(table(spark, tables_dir, "venue_listings"))
 
 
 def category_value_counts(spark, tables_dir):
+    """Distinct categories by use, with a 1-based position (count desc, value asc, NULL first)."""
     return analytics.category_value_counts(table(spark, tables_dir, "coin_profiles"))
 
 
 def category_slugs(spark, tables_dir):
+    """Each distinct category with its slug and number of profiles."""
     return analytics.category_slugs(table(spark, tables_dir, "coin_profiles"))
 
 
 def listing_surrogate_keys(spark, tables_dir):
+    """A hashed key per listing over coin, venue and period; NULLs as empty text."""
     return analytics.listing_surrogate_keys(table(spark, tables_dir, "venue_listings"))
 
 
 def request_url_parts(spark, tables_dir):
+    """Host, path and paging parameters of each saved request URL."""
     return analytics.request_url_parts(table(spark, tables_dir, "api_responses"))
 
 
 # Raw landing table.
 
 def verify_recent_load(spark, tables_dir, as_of: dt.datetime = dt.datetime(2026, 3, 31, 12)):
+    """One row: all rows, rows stamped at or after ``as_of`` minus the window, and a pass flag."""
     return rules.recent_load(table(spark, tables_dir, "market_raw"), "ingestion_timestamp", as_of)
 
 
 def raw_source_freshness(spark, tables_dir, as_of: dt.datetime = dt.datetime(2026, 4, 1, 12)):
+    """One row grading the age of the newest load: pass, warn or error."""
     return rules.source_freshness(table(spark, tables_dir, "market_raw"), "ingestion_timestamp", as_of)
 
 
 def rows_per_load(spark, tables_dir):
+    """Raw rows per load, grouping by the table's first two columns by position."""
     return analytics.rows_per_load(table(spark, tables_dir, "market_raw"))
 
 
 def raw_duplicate_rows(spark, tables_dir):
+    """Raw rows appended more than once, identical in every column."""
     return analytics.raw_duplicate_rows(table(spark, tables_dir, "market_raw"))
 
 
 def payload_key_profile(spark, tables_dir):
+    """Top-level payload keys: rows having them, rows where they are null, first and last seen."""
     return analytics.payload_key_profile(table(spark, tables_dir, "market_raw"))
 
 
@@ -329,8 +378,10 @@ def unreadable_payload_values(spark, tables_dir, output_dir: str | None = None):
 
 
 def load_report_per_file(spark, tables_dir):
+    """Per staged file: all lines, loaded, rejected and blank; loaded + rejected + blank = lines."""
     return load_report(table(spark, tables_dir, "landing_lines"))
 
 
 def api_response_report(spark, tables_dir):
+    """One row: responses seen, successful, rejected as unparseable, and empty."""
     return response_parse_report(table(spark, tables_dir, "api_responses"))
