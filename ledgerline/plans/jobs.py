@@ -346,14 +346,28 @@ def request_url_parts(spark, tables_dir):
 
 # Raw landing table.
 
-def verify_recent_load(spark, tables_dir, as_of: dt.datetime = dt.datetime(2026, 3, 31, 12)):
-    """One row: all rows, rows stamped at or after ``as_of`` minus the window, and a pass flag."""
-    return rules.recent_load(table(spark, tables_dir, "market_raw"), "ingestion_timestamp", as_of)
+def verify_recent_load(spark, tables_dir, as_of: dt.datetime = dt.datetime(2026, 3, 31, 12),
+                       fail_on_error: bool = False):
+    """All raw rows, those stamped in the hour before ``as_of``, and whether any landed.
+
+    With ``fail_on_error`` a load that did not land raises instead.
+    """
+    report = rules.recent_load(table(spark, tables_dir, "market_raw"), "ingestion_timestamp", as_of)
+    if fail_on_error and not report.first()["passed"]:
+        raise RuntimeError(f"no raw rows landed in the hour before {as_of}")
+    return report
 
 
-def raw_source_freshness(spark, tables_dir, as_of: dt.datetime = dt.datetime(2026, 4, 1, 12)):
-    """One row grading the age of the newest load: pass, warn or error."""
-    return rules.source_freshness(table(spark, tables_dir, "market_raw"), "ingestion_timestamp", as_of)
+def raw_source_freshness(spark, tables_dir, as_of: dt.datetime = dt.datetime(2026, 4, 1, 12),
+                         fail_on_error: bool = False):
+    """The newest raw load's age at ``as_of``, graded pass, warn (over 24 h) or error (over 48 h).
+
+    With ``fail_on_error`` an ``error`` grade raises instead.
+    """
+    report = rules.source_freshness(table(spark, tables_dir, "market_raw"), "ingestion_timestamp", as_of)
+    if fail_on_error and report.first()["status"] == "error":
+        raise RuntimeError(f"raw table is stale at {as_of}")
+    return report
 
 
 def rows_per_load(spark, tables_dir):

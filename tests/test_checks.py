@@ -236,3 +236,14 @@ def test_ungrouped_ordered_checks_split_into_ranges_match_one_window(spark):
         brute = rules.with_neighbours(df, [], ["lo", "hi", "id"], ["lo"], buckets=1)
         assert sorted(tuple(r) for r in one.collect()) == sorted(tuple(r) for r in brute.collect())
         assert rng
+
+
+def test_verify_and_freshness_jobs_can_stop_the_run(spark, tables_small):
+    from ledgerline.plans import jobs
+
+    assert jobs.verify_recent_load(spark, tables_small).first().passed
+    with pytest.raises(RuntimeError):
+        jobs.verify_recent_load(spark, tables_small, as_of=dt.datetime(2026, 4, 5), fail_on_error=True)
+    assert jobs.raw_source_freshness(spark, tables_small, as_of=dt.datetime(2026, 4, 3, 12)).first().status == "error"
+    with pytest.raises(RuntimeError):
+        jobs.raw_source_freshness(spark, tables_small, as_of=dt.datetime(2026, 4, 3, 12), fail_on_error=True)
