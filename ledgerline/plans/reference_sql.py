@@ -59,3 +59,8 @@ def with_relations(body: str, needs: list[str]) -> str:
                 deps.append(dep)
     ctes = ",\n".join(f"{d} AS (\n{_text(d)}\n)" for d in deps)
     return f"WITH {ctes}\nSELECT * FROM (\n{body}\n)"
+
+
+def sql_text(name: str) -> str:
+    """The text of one reference query file, without its dependencies."""
+    return _text(name)
