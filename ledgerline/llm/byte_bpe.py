@@ -19,7 +19,7 @@ from ledgerline.llm.perfect_hash import PerfectHash
 from ledgerline.llm.words import text_slices
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MEMO_WORDS = 300_000
+MEMO_WORDS = 700_000
 
 # Pre-tokens never reach over the start of white space, so a text is split there first.
 _WORD = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
@@ -84,7 +84,7 @@ class ByteBpe:
         try:
             return b"".join(map(self.memo.__getitem__, words))
         except KeyError:
-            unknown = {word for word in words if word not in self.memo}
+            unknown = set(words).difference(self.memo)
         if len(self.memo) + len(unknown) > MEMO_WORDS:
             self.memo, unknown = {}, set(words)
         for word in unknown:
