@@ -18,7 +18,7 @@ from ledgerline.session import checkpoint_root
 
 END_ID = 1
 BLOCK_IDS = 1 << 17
-MEMO_WORDS = 400_000
+MEMO_WORDS = 1_000_000
 WORDS_AT_ONCE = 500
 
 
@@ -53,7 +53,7 @@ class WordTokenizer:
             self.tokenizer, self.memo = Tokenizer.from_str(self.model), {}
             self.tokenizer.encode_special_tokens = True
         words = [(text or b"").split() for text in texts]
-        unknown = {word for own in words for word in own if word not in self.memo}
+        unknown = set().union(*words).difference(self.memo)
         if len(self.memo) + len(unknown) > MEMO_WORDS:
             self.memo, unknown = {}, set().union(*words)
         self._learn(list(unknown))
