@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
 from uuid import uuid4
 
 import numpy as np
@@ -20,13 +21,15 @@ END_ID = 1
 BLOCK_IDS = 1 << 17
 MEMO_WORDS = 1_000_000
 WORDS_AT_ONCE = 500
+MARKS = b"!#$%&()*+,-./:;<=>?@"
 
 
 class WordTokenizer:
     """Token ids of texts whose tokenizer drops white space, so that words are coded one by one.
 
-    Remembers the ids of up to ``MEMO_WORDS`` words and then starts afresh. ``model`` is
-    the content of a tokenizer file.
+    ``model`` is the content of a tokenizer file. The ids of up to ``MEMO_WORDS`` words are
+    remembered before the memo starts afresh. If the tokenizer lower-cases letters and
+    parts them from ``MARKS``, words of a-z skip its other steps.
     """
 
     def __init__(self, model: str) -> None:
@@ -36,38 +39,57 @@ class WordTokenizer:
     def __getstate__(self) -> dict:
         return {"model": self.model, "memo": None}
 
-    def _learn(self, words: list[bytes]) -> None:
-        for start in range(0, len(words), WORDS_AT_ONCE):
-            some = [word.decode() for word in words[start:start + WORDS_AT_ONCE]]
-            coded = self.tokenizer.encode(" ".join(some), add_special_tokens=False)
-            ids = np.array(coded.ids, dtype="<u4")
-            begins = np.array([begin for begin, _ in coded.offsets], dtype=np.int64)
-            ends = np.cumsum([len(word) + 1 for word in some])
-            cuts = [0, *np.searchsorted(begins, ends).tolist()]
-            for k, word in enumerate(words[start:start + WORDS_AT_ONCE]):
-                self.memo[word] = ids[cuts[k]:cuts[k + 1]].tobytes()
+    def _load(self) -> None:
+        self.tokenizer, self.memo = Tokenizer.from_str(self.model), {}
+        self.tokenizer.encode_special_tokens = True
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        marks = MARKS.decode()
+        self.simple = (normalizer is not None and normalizer.normalize_str("AZaz") == "azaz" and splitter is not None
+                       and [piece for piece, _ in splitter.pre_tokenize_str(f"az{marks}za")] == ["az", marks, "za"])
+
+    def _learn(self, words: set[bytes]) -> None:
+        """Add words to the memo; those that end in marks are put together from two parts."""
+        parts = {}
+        if self.simple:
+            for word in words:
+                stem = word.rstrip(MARKS)
+                if len(stem) < len(word) and stem[-1:].isalpha():
+                    parts[word] = stem, word[len(stem):]
+            words = words.difference(parts).union(*parts.values()).difference(self.memo)
+            model = self.tokenizer.model
+            for word in filter(bytes.isalpha, words):
+                self.memo[word] = array("H", [x.id for x in model.tokenize(word.decode())]).tobytes()
+        others = list(words.difference(self.memo))
+        for start in range(0, len(others), WORDS_AT_ONCE):
+            some = others[start:start + WORDS_AT_ONCE]
+            text = b" ".join(some).decode()
+            coded = self.tokenizer.encode(text, add_special_tokens=False)
+            ids = array("H", coded.ids).tobytes()
+            gaps = np.flatnonzero(np.frombuffer(text.encode("utf-32-le"), dtype="<u4") == 0x20)
+            cuts = (2 * np.searchsorted([begin for begin, _ in coded.offsets], gaps)).tolist()
+            self.memo.update(zip(some, map(ids.__getitem__, map(slice, [0, *cuts], [*cuts, len(ids)])), strict=True))
+        for word, (stem, marks) in parts.items():
+            self.memo[word] = self.memo[stem] + self.memo[marks]
 
     def encode(self, texts: list[bytes | None]) -> list[bytes]:
-        """Each text's ids as little-endian 32-bit numbers."""
+        """Each text's ids as little-endian 16-bit numbers."""
         if self.memo is None:
-            self.tokenizer, self.memo = Tokenizer.from_str(self.model), {}
-            self.tokenizer.encode_special_tokens = True
-        words = [(text or b"").split() for text in texts]
+            self._load()
+        words = [((text or b"").lower() if self.simple else text or b"").split() for text in texts]
         unknown = set().union(*words).difference(self.memo)
         if len(self.memo) + len(unknown) > MEMO_WORDS:
             self.memo, unknown = {}, set().union(*words)
-        self._learn(list(unknown))
+        self._learn(unknown)
         return [b"".join(map(self.memo.__getitem__, own)) for own in words]
 
 
 def _tokenized(batches: Iterator[pa.RecordBatch], tokenizer) -> Iterator[pa.RecordBatch]:
-    end = np.array([END_ID], dtype="<u4").tobytes()
+    end = array("H", [END_ID]).tobytes()
     for batch in batches:
         texts = batch.column("text")
         for start, stop in text_slices(texts):
             coded = tokenizer.value.encode(texts.slice(start, stop - start).cast(pa.binary()).to_pylist())
-            small = [np.frombuffer(ids + end, dtype="<u4").astype("<u2").tobytes() for ids in coded]
-            yield pa.record_batch([batch.column("doc_id").slice(start, stop - start), pa.array(small, pa.binary())],
+            yield pa.record_batch([batch.column("doc_id").slice(start, stop - start), pa.array([ids + end for ids in coded], pa.binary())],
                                   ["doc_id", "ids"])
 
 
