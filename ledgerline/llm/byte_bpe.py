@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from base64 import b64decode
 from collections.abc import Iterator
 from functools import lru_cache
@@ -47,36 +48,41 @@ class ByteBpe:
 
     def merge(self, word: bytes) -> list[int]:
         """Join neighbouring parts of a word, the lowest rank and then the leftmost first."""
-        parts: list[bytes | None] = [word[k:k + 1] for k in range(len(word))]
-        after, before = list(range(1, len(word) + 1)), list(range(-1, len(word) - 1))
         ranks, end = self.ranks, len(word)
-        waiting = [(rank, k, word[k:k + 2]) for k in range(end - 1) if (rank := ranks.get(word[k:k + 2])) is not None]
+        after, before = list(range(1, end + 2)), list(range(-1, end))
+        joint = [ranks.get(word[k:k + 2], -1) for k in range(end - 1)] + [-1]
+        waiting = [rank << 32 | k for k, rank in enumerate(joint) if rank >= 0]
         heapify(waiting)
         while waiting:
-            _, left, joined = heappop(waiting)
-            right = after[left]
-            if parts[left] is None or right == end or len(parts[left]) + len(parts[right]) != len(joined):
+            rank, left = divmod(heappop(waiting), 1 << 32)
+            if joint[left] != rank:
                 continue
-            parts[left], parts[right] = joined, None
+            right = after[left]
+            joint[right] = joint[left] = -1
             following = after[left] = after[right]
             if following < end:
                 before[following] = left
-                longer = joined + parts[following]
-                if (rank := ranks.get(longer)) is not None:
-                    heappush(waiting, (rank, left, longer))
-            if (previous := before[left]) >= 0:
-                longer = parts[previous] + joined
-                if (rank := ranks.get(longer)) is not None:
-                    heappush(waiting, (rank, previous, longer))
-        return [ranks[part] for part in parts if part is not None]
+                joint[left] = rank = ranks.get(word[left:after[following]], -1)
+                if rank >= 0:
+                    heappush(waiting, rank << 32 | left)
+            previous = before[left]
+            if previous >= 0:
+                joint[previous] = rank = ranks.get(word[previous:following], -1)
+                if rank >= 0:
+                    heappush(waiting, rank << 32 | previous)
+        ids, left = [], 0
+        while left < end:
+            ids.append(ranks[word[left:after[left]]])
+            left = after[left]
+        return ids
+
+    def _piece_ids(self, piece: str) -> bytes:
+        data = piece.encode()
+        place = self.whole.find(data)
+        return array("I", self.merge(data) if place is None else [self.id_at[place]]).tobytes()
 
     def _word_ids(self, word: str) -> bytes:
-        ids: list[int] = []
-        for piece in self.split.findall(word):
-            data = piece.encode()
-            place = self.whole.find(data)
-            ids += self.merge(data) if place is None else [self.id_at[place]]
-        return np.array(ids, dtype="<u4").tobytes()
+        return b"".join([self.memo.get(piece) or self._piece_ids(piece) for piece in self.split.findall(word)])
 
     def encode(self, text: str) -> bytes:
         """The text's ids as little-endian unsigned 32-bit numbers."""
