@@ -15,6 +15,8 @@ from ledgerline.llm.components import components
 from ledgerline.llm.minhash import band_keys, signature
 from ledgerline.llm.words import Words, distinct_per_text, text_slices
 
+BROADCAST_ROWS = 500_000
+
 
 def _lists(values: list[np.ndarray]) -> pa.Array:
     flat = np.concatenate([*values, np.zeros(0, np.uint64)]).view(np.int64)
@@ -44,12 +46,19 @@ def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBat
         yield pa.record_batch([ids, _lists(sets)], ["doc", "shingles"])
 
 
+def _light(rows: DataFrame, count: int) -> DataFrame:
+    """Have a few ids or pairs of ids sent to all tasks, so that sets needn't move to them."""
+    return F.broadcast(rows) if count <= BROADCAST_ROWS else rows
+
+
 def _alike(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose whole shingle sets overlap by at least ``percent`` of their union."""
+    count = pairs.count()
     common = F.size(F.array_intersect("shingles", "hub_shingles"))
     union = F.size("shingles") + F.size("hub_shingles") - common
-    hubs = sets.select(F.col("doc").alias("hub"), F.col("shingles").alias("hub_shingles"))
-    return (pairs.join(sets, "doc").join(hubs, "hub")
+    hubs = (sets.join(_light(pairs.select(F.col("hub").alias("doc")).distinct(), count), "doc", "left_semi")
+            .select(F.col("doc").alias("hub"), F.col("shingles").alias("hub_shingles")))
+    return (sets.join(_light(pairs, count), "doc").join(hubs, "hub")
             .where(common * 100 >= union * percent).select("doc", "hub"))
 
 
@@ -70,8 +79,8 @@ def near_text_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     finds no further link.
 
     A text that is null or has no word has an empty set and is linked with
-    nothing, and so is a row without id. Rows that repeat an id count as copies
-    only by their texts. Other columns are ignored.
+    nothing, and so is a row without id. Rows that repeat an id are one document,
+    linked by any of their texts. Other columns are ignored.
     """
     texts = docs.select(F.col("doc_id").alias("doc"), "text")
     prints = texts.mapInArrow(
@@ -83,8 +92,8 @@ def near_text_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     rows = classes.select(F.col("first").alias("doc"), "n", F.explode("keys").alias("key"))
     shared = rows.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
     shared = rows.join(shared, "key").checkpoint()
-    fullness = shared.groupBy("doc").agg(F.sum("members").alias("rank"))
-    sets = (texts.join(fullness, "doc", "left_semi").dropDuplicates(["doc"])
+    fullness = shared.groupBy("doc").agg(F.sum("members").alias("rank")).checkpoint()
+    sets = (texts.join(_light(fullness.select("doc"), fullness.count()), "doc", "left_semi")
             .mapInArrow(partial(_sets, size=shingle_words), "doc long, shingles array<long>")
             .checkpoint())
 
@@ -95,7 +104,7 @@ def near_text_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         pairs = (members.join(hubs, "key")
                  .where((F.col("component") != F.col("hub.component"))
                         & (F.least("n", "hub.n") * 100 >= F.greatest("n", "hub.n") * percent))
-                 .select("doc", F.col("hub.doc").alias("hub")).distinct())
+                 .select("doc", F.col("hub.doc").alias("hub")).distinct().checkpoint())
         found = _alike(pairs, sets, percent).checkpoint()
         if links is not None and found.isEmpty():
             break
