@@ -90,8 +90,9 @@ def with_language(docs: DataFrame, most_per_language: int = MOST_PER_LANGUAGE) -
     A text that is null or has no letter is ``und`` with score 0, and so is every text
     if no row has a language to learn from.
     """
-    chosen = labelled_sample(docs.select("doc_id", "text", "lang"), "lang", most_per_language)
-    sample = chosen.select("lang", "text").mapInArrow(_described, "lang string, row binary").toArrow()
+    chosen = labelled_sample(docs.select("doc_id", "lang"), "lang", most_per_language).select("doc_id").distinct()
+    sample = (docs.where(F.col("lang").isNotNull()).join(F.broadcast(chosen), "doc_id").select("lang", "text")
+              .mapInArrow(_described, "lang string, row binary").toArrow())
     names = sorted(set(sample["lang"].to_pylist()))
     model = None
     if names:

@@ -100,7 +100,7 @@ def fit_line_model(docs: DataFrame, labels: DataFrame, most_per_label: int = MOS
     """Learn from at most about ``most_per_label`` documents of each ``quality``; None without labels."""
     known = (labels.where(F.col("quality").isNotNull()).groupBy("doc_id")
              .agg(F.max((F.col("quality") > 0).cast("int")).alias("label")))
-    sample = (docs.select("doc_id", "text").join(labelled_sample(known, "label", most_per_label), "doc_id")
+    sample = (docs.select("doc_id", "text").join(F.broadcast(labelled_sample(known, "label", most_per_label)), "doc_id")
               .select("text", "label").mapInArrow(_described, "label int, rows binary").toArrow())
     width = line_rows(Measures(Words(pa.array([""])))).shape[1]
     lines = [np.frombuffer(rows).reshape(-1, width) for rows in sample["rows"].to_pylist()]

@@ -75,8 +75,8 @@ def near_text_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     MinHash signatures put classes into buckets; in each bucket only pairs with
     one hub are compared, on the whole sets. First the hub is the member whose
     other buckets are fullest, which is the text that its near copies stem from.
-    Then members of the smallest groups take their turn as hubs, until a turn
-    finds no further link.
+    Then members of the smallest groups take their turn as hubs in buckets of more
+    than two, until a turn finds no further link.
 
     A text that is null or has no word has an empty set and is linked with
     nothing, and so is a row without id. Rows that repeat an id are one document,
@@ -109,6 +109,7 @@ def near_text_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         if links is not None and found.isEmpty():
             break
         links = found if links is None else links.union(found)
+        shared = shared.where("members > 2")
         groups = components(links)
         placed = (fullness.select("doc").join(groups.withColumnRenamed("node", "doc"), "doc", "left")
                   .withColumn("component", F.coalesce("component", "doc")))

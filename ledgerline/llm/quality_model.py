@@ -49,7 +49,7 @@ def quality_scores(docs: DataFrame, labels: DataFrame, most_per_label: int = MOS
     known = (labels.where(F.col("quality").isNotNull()).groupBy("doc_id")
              .agg(F.max((F.col("quality") > 0).cast("int")).alias("label")))
     chosen = labelled_sample(known, "label", most_per_label)
-    sample = (docs.select("doc_id", "text").join(chosen, "doc_id").select("text", "label")
+    sample = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label")
               .mapInArrow(_described, "label int, row array<double>").toArrow())
     if sample.num_rows:
         rows = np.array(sample["row"].to_pylist())

@@ -89,8 +89,8 @@ def _tokenized(batches: Iterator[pa.RecordBatch], tokenizer) -> Iterator[pa.Reco
         texts = batch.column("text")
         for start, stop in text_slices(texts):
             coded = tokenizer.value.encode(texts.slice(start, stop - start).cast(pa.binary()).to_pylist())
-            yield pa.record_batch([batch.column("doc_id").slice(start, stop - start), pa.array([ids + end for ids in coded], pa.binary())],
-                                  ["doc_id", "ids"])
+            yield pa.record_batch([batch.column("doc_id").slice(start, stop - start),
+                                   pa.array([ids + end for ids in coded], pa.binary())], ["doc_id", "ids"])
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,7 +193,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     parts = (blocks.groupBy("part").agg(total.alias("total"))
              .select("part", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("before")))
     return (blocks.mapInArrow(decoded, "part int, doc_id long, start long, ids binary")
-            .join(F.broadcast(parts), "part").select("doc_id", (F.col("before") + F.col("start")).alias("start"), "ids"))
+            .join(F.broadcast(parts), "part")
+            .select("doc_id", (F.col("before") + F.col("start")).alias("start"), "ids"))
 
 
 def coded_documents(spark: SparkSession, tables: str, tokenizer_folder: str | None = None) -> DataFrame:
