@@ -437,8 +437,8 @@ def source_freshness(df: DataFrame, loaded_at: str, as_of: dt.datetime,
                      warn_after_hours: float = 24, error_after_hours: float = 48) -> DataFrame:
     """One row grading the age of the newest load: pass, warn or error.
 
-    ``age_seconds`` is ``as_of - newest`` in whole seconds. The grade is
-    ``error`` beyond the error limit, ``warn`` beyond the warn limit, else
+    ``age_seconds`` is ``as_of - newest`` in whole seconds; the grade goes by
+    the exact age. It is ``error`` beyond the error limit, ``warn`` beyond the warn limit, else
     ``pass``; exactly at a limit gives the milder grade. An empty table is
     an error.
     """
@@ -450,8 +450,8 @@ def source_freshness(df: DataFrame, loaded_at: str, as_of: dt.datetime,
     age = ((micros - micros % F.lit(1_000_000)) / F.lit(1_000_000)).cast("bigint")
     one = one.withColumn("age_seconds", age)
     status = (F.when(F.col("newest_load").isNull(), F.lit("error"))
-              .when(F.col("age_seconds") > F.lit(int(error_after_hours * 3600)), F.lit("error"))
-              .when(F.col("age_seconds") > F.lit(int(warn_after_hours * 3600)), F.lit("warn"))
+              .when(micros > F.lit(int(error_after_hours * 3_600_000_000)), F.lit("error"))
+              .when(micros > F.lit(int(warn_after_hours * 3_600_000_000)), F.lit("warn"))
               .otherwise(F.lit("pass")))
     return one.withColumn("status", status)
 

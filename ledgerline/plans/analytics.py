@@ -423,26 +423,6 @@ def usable_venues(venues: DataFrame) -> DataFrame:
         "venue_id", "latitude", "longitude")
 
 
-# The venue list is reference data of fixed size; pairing it with itself is
-# refused beyond this many venues rather than left to grow quadratically.
-MAX_PAIRED_VENUES = 20_000
-
-
-def venue_pairs(venues: DataFrame) -> DataFrame:
-    """Every pair of usable venues with ``venue_id_a < venue_id_b`` and their distance."""
-    v = usable_venues(venues)
-    n = v.count()
-    if n > MAX_PAIRED_VENUES:
-        raise ValueError(f"{n} venues would give {n * (n - 1) // 2} pairs; refusing all-pairs output")
-    a = v.select(F.col("venue_id").alias("venue_id_a"), F.col("latitude").alias("__lat1"),
-                 F.col("longitude").alias("__lon1"))
-    b = v.select(F.col("venue_id").alias("venue_id_b"), F.col("latitude").alias("__lat2"),
-                 F.col("longitude").alias("__lon2"))
-    pairs = a.join(F.broadcast(b), F.col("venue_id_a") < F.col("venue_id_b"), "inner")
-    return pairs.select("venue_id_a", "venue_id_b",
-                        haversine_distance("__lat1", "__lon1", "__lat2", "__lon2", unit="km").alias("distance_km"))
-
-
 # The nearest-venue search starts with grid cells a quarter of the typical
 # spacing of n points on the unit sphere, sqrt(4 pi / n), grows them eightfold
 # per round, and ends with cells that put every venue in every neighbourhood.

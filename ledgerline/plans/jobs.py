@@ -69,7 +69,7 @@ def publish(df: DataFrame, path: str | None, partition_by: list[str] | None = No
 def stage_market_snapshots(spark, tables_dir, output_dir: str | None = None):
     """Full rebuild of the staging table, partitioned by ingestion day."""
     path = output_path(spark, "stg_market_snapshots", output_dir)
-    return publish(staged(spark, tables_dir).repartition("ingestion_date"), path, ["ingestion_date"])
+    return publish(staged(spark, tables_dir).hint("rebalance", "ingestion_date"), path, ["ingestion_date"])
 
 
 def daily_market_summary(spark, tables_dir, output_dir: str | None = None):
@@ -299,11 +299,6 @@ def homepage_hosts(spark, tables_dir):
     return analytics.homepage_hosts(table(spark, tables_dir, "coin_profiles"))
 
 
-def venue_distances(spark, tables_dir):
-    """Every pair of usable venues with ``venue_id_a < venue_id_b`` and their distance."""
-    return analytics.venue_pairs(table(spark, tables_dir, "exchange_venues"))
-
-
 def nearest_venue(spark, tables_dir):
     """For each usable venue, the closest other venue (ties to the smaller id) and the distance."""
     return analytics.nearest_venue(table(spark, tables_dir, "exchange_venues"))

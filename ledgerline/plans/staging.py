@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.functions.columns import ntz_literal, surrogate_key
-from ledgerline.operators.partitioning import spread_small_scan
 from ledgerline.operators.ranking import keep_greatest
 from ledgerline.plans.tables import (
     path_exists,
@@ -136,15 +135,12 @@ def readable(payload: Column, key: str, kind: str) -> Column:
 def parse_payloads(raw: DataFrame) -> DataFrame:
     """Raw rows with their payload parsed once into a ``payload`` variant.
 
-    The payload may be stored as JSON text or as a variant already. A raw
-    table read by fewer tasks than there are cores is spread first, as
-    parsing dominates the cost.
+    The payload may be stored as JSON text or as a variant already.
     """
     payload_type = raw.schema["raw_payload"].dataType
     if isinstance(payload_type, T.VariantType):
         return raw.select("ingestion_timestamp", F.col("raw_payload").alias("payload"))
-    spread = spread_small_scan(raw.select("ingestion_timestamp", "raw_payload"))
-    return spread.select("ingestion_timestamp", F.try_parse_json("raw_payload").alias("payload"))
+    return raw.select("ingestion_timestamp", F.try_parse_json("raw_payload").alias("payload"))
 
 
 # All typed payload keys read as text in one pass over each parsed object.
@@ -285,7 +281,7 @@ def restage_days(spark: SparkSession, raw: DataFrame, target_path: str,
     present = set(batch_days(chosen)[0])
     staged = stage_snapshots(chosen)
     if present:
-        (staged.select(*STAGING_COLUMNS).repartition("ingestion_date")
+        (staged.select(*STAGING_COLUMNS).hint("rebalance", "ingestion_date")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("ingestion_date").parquet(target_path))
     return {"rewritten": sorted(present), "without_raw_rows": [d for d in days if d not in present]}

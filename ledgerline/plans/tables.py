@@ -109,7 +109,7 @@ def _swap_in(spark: SparkSession, table_path: str, partition_col: str,
              schema: T.StructType, columns: Sequence[str]) -> None:
     journal = f"{table_path.rstrip('/')}/{JOURNAL_DIR}"
     merged = spark.read.schema(schema).parquet(journal).select(*columns)
-    (merged.repartition(partition_col).write.mode("overwrite")
+    (merged.hint("rebalance", partition_col).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(table_path))
 
 
@@ -162,7 +162,7 @@ def upsert_partitions(spark: SparkSession, batch: DataFrame, table_path: str, ke
     batch = batch.select(*columns)
     if not path_exists(spark, table_path):
         first = (combine(batch.limit(0), batch) if combine else batch).select(*columns)
-        (first.repartition(partition_col).write.mode("overwrite")
+        (first.hint("rebalance", partition_col).write.mode("overwrite")
          .partitionBy(partition_col).parquet(table_path))
         if days is not None:
             return len(set(days))
@@ -185,7 +185,7 @@ def upsert_partitions(spark: SparkSession, batch: DataFrame, table_path: str, ke
         # merged again, idempotently, by the next run.
         fresh = batch.where(F.col(partition_col).isin(new))
         fresh = (combine(fresh.limit(0), fresh) if combine else fresh).select(*columns)
-        (fresh.repartition(partition_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (fresh.hint("rebalance", partition_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(partition_col).parquet(table_path))
     if old or None in days:
         in_days = F.col(partition_col).isin(old) if old else F.lit(False)

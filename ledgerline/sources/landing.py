@@ -49,8 +49,11 @@ LANDING_LINE_SCHEMA = T.StructType([
 
 
 def read_raw(spark: SparkSession, path: str) -> DataFrame:
-    """The raw landing table at ``path`` (lineage columns NULL where absent)."""
-    return spark.read.schema(RAW_SCHEMA).parquet(path)
+    """The raw landing table at ``path`` (lineage columns NULL where absent).
+
+    Includes the folders below it, which hold the batches of file streams.
+    """
+    return spark.read.schema(RAW_SCHEMA).option("recursiveFileLookup", True).parquet(path)
 
 
 def append_raw(rows: DataFrame, path: str) -> None:

@@ -4,14 +4,16 @@ The landing folder is read as a file stream with a declared schema; each
 file is one ``wholetext`` row, so line numbers survive, and the stream's
 checkpoint records which files were taken, so every file is loaded once
 across stops and restarts (a file offered again under the same name is
-skipped). Rows go to the raw table through Spark's Parquet file sink, whose
-commit log makes each micro-batch appear exactly once; read the table with
-Spark, which honours that log.
+skipped). Each micro-batch is written to its own folder of the raw table, named
+by the stream and the batch, so that a replayed batch replaces itself, and rows
+that other loads append to the same table stay in sight.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from hashlib import sha256
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -19,6 +21,9 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerline.sources.landing import DEFAULT_SOURCE, RAW_SCHEMA, classify_lines, file_lines, qualified_root
 from ledgerline.functions.json_text import strip_landing_text
 
+# Files count as new by name alone, however old their timestamps are.
+ANY_AGE = "36500d"
+
 _TEXT_SCHEMA = T.StructType([T.StructField("value", T.StringType())])
 
 
@@ -34,7 +39,7 @@ def start_ndjson_ingest(spark: SparkSession, landing_folder: str, raw_path: str,
     at start have been loaded; otherwise it keeps watching the folder.
     """
     source = f"{landing_folder.rstrip('/')}/{glob}" if glob else landing_folder
-    reader = spark.readStream.schema(_TEXT_SCHEMA).option("wholetext", True)
+    reader = spark.readStream.schema(_TEXT_SCHEMA).option("wholetext", True).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     files = reader.format("text").load(source)
@@ -46,7 +51,11 @@ def start_ndjson_ingest(spark: SparkSession, landing_folder: str, raw_path: str,
         strip_landing_text(F.col("line")).alias("raw_payload"),
         F.col("file_name"), F.col("line_number"))
     rows = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in RAW_SCHEMA.fields])
-    writer = (rows.writeStream.format("parquet").option("path", raw_path)
-              .option("checkpointLocation", checkpoint).outputMode("append"))
+    stream = sha256(checkpoint.rstrip("/").encode()).hexdigest()[:16]
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{raw_path}/stream-{stream}/batch-{batch_id}")
+
+    writer = rows.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()

@@ -26,6 +26,7 @@ from ledgerline.plans.staging import (
 )
 from ledgerline.plans.tables import upsert_partitions
 from ledgerline.sources.landing import RAW_SCHEMA
+from ledgerline.streaming.ingest import ANY_AGE
 
 
 def _best_of(current: DataFrame, batch: DataFrame) -> DataFrame:
@@ -48,7 +49,7 @@ def start_raw_to_staging(spark: SparkSession, raw_folder: str, staging_path: str
                          max_files_per_trigger: int | None = None,
                          available_now: bool = True) -> StreamingQuery:
     """Start the stream from the raw Parquet folder into the staging table."""
-    reader = spark.readStream.schema(RAW_SCHEMA)
+    reader = spark.readStream.schema(RAW_SCHEMA).option("maxFileAge", ANY_AGE).option("recursiveFileLookup", True)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     raw = reader.parquet(raw_folder)

@@ -23,7 +23,6 @@ from ledgerline.operators import (
     unpivot,
     blank_strings_to_null,
 )
-from ledgerline.operators.partitioning import spread_small_scan
 
 
 def test_deduplicate_keeps_first_by_order(spark):
@@ -148,15 +147,6 @@ def test_group_by_position(spark):
         group_by_position(df, 4)
 
 
-def test_spread_small_scan(spark):
-    df = spark.createDataFrame([(i,) for i in range(20)], "i int").coalesce(1)
-    spread = spread_small_scan(df, min_partitions=4)
-    assert spread.rdd.getNumPartitions() == 4
-    assert sorted(r.i for r in spread.collect()) == list(range(20))
-    wide = df.repartition(6)
-    assert spread_small_scan(wide, min_partitions=4) is wide
-
-
 def test_single_value_default_and_null(spark):
     from ledgerline.operators import attach_single_value, single_value
 

@@ -9,11 +9,13 @@ import datetime as dt
 import gzip
 import json
 import os
+import time
 
 from pyspark.sql import functions as F
 
 from ledgerline.sources.files import like_to_regex, read_csv_with_schema, tables_by_pattern, tables_by_prefix, union_tables
 from ledgerline.sources.landing import (
+    append_raw,
     load_landing_folder,
     read_raw,
     response_parse_report,
@@ -127,3 +129,19 @@ def test_file_stream_loads_each_file_once_across_restarts(spark, scratch_dir):
     batch = load_landing_folder(spark, landing, None, dt.datetime(2026, 4, 1), glob="*/*")
     assert sorted(r.raw_payload for r in rows) == sorted(r.raw_payload for r in batch.collect())
     assert read_raw(spark, raw).where(F.col("ingestion_timestamp").isNull()).count() == 0
+
+
+def test_stream_and_batch_loads_share_the_raw_table(spark, scratch_dir):
+    landing, raw, ckpt = (os.path.join(scratch_dir, p) for p in ("landing", "raw", "checkpoint"))
+    earlier = spark.createDataFrame([(dt.datetime(2026, 1, 1), "quotehub", '{"id": "old"}')],
+                                    "ingestion_timestamp timestamp_ntz, source_api string, raw_payload string")
+    append_raw(earlier, raw)
+    for name, lines in FILES.items():
+        _write(landing, name, lines)
+    ten_days_ago = time.time() - 10 * 86400
+    os.utime(os.path.join(landing, next(iter(FILES))), (ten_days_ago, ten_days_ago))
+    q = start_ndjson_ingest(spark, landing, raw, ckpt, glob="*/*", max_files_per_trigger=1)
+    q.awaitTermination()
+    append_raw(earlier, raw)
+    ids = sorted(r.raw_payload for r in read_raw(spark, raw).collect())
+    assert ids == ['{"id": "a"}', '{"id": "c"}', '{"id": "f"}', '{"id": "g"}', '{"id": "old"}', '{"id": "old"}']
