@@ -72,11 +72,14 @@ def near_text_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     links, its own included) and ``kept`` (true for that least id).
 
     Documents with equal sets are one class from the start. One-permutation
-    MinHash signatures put classes into buckets; in each bucket only pairs with
-    one hub are compared, on the whole sets. First the hub is the member whose
-    other buckets are fullest, which is the text that its near copies stem from.
-    Then members of the smallest groups take their turn as hubs in buckets of more
-    than two, until a turn finds no further link.
+    MinHash signatures put classes into buckets, whose members are compared on the
+    whole sets, in turns. First each bucket's members are compared with one hub, the
+    member whose other buckets are fullest, which is the text that its near copies
+    stem from. Linked members need no further comparison. In the buckets that still
+    hold several groups, members outside the largest one are then the hubs, up to four
+    times as many in each turn. A hub leaves its bucket after its turn, so that no two
+    members of different groups stay uncompared. Texts just below ``percent`` within a
+    large group of near copies cost the most: each is compared with that whole group.
 
     A text that is null or has no word has an empty set and is linked with
     nothing, and so is a row without id. Rows that repeat an id are one document,
@@ -97,24 +100,31 @@ def near_text_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
             .mapInArrow(partial(_sets, size=shingle_words), "doc long, shingles array<long>")
             .checkpoint())
 
-    links, groups, ranks = None, None, fullness.withColumn("component", F.col("doc"))
+    links, turn = None, 0
+    placed = fullness.withColumn("component", F.col("doc"))
     while True:
-        members = shared.join(ranks, "doc").withColumn("turn", F.xxhash64("doc", "key"))
-        hubs = members.groupBy("key").agg(F.max(F.struct("rank", "turn", "doc", "component", "n")).alias("hub"))
+        members = (shared.select("doc", "n", "key").join(placed, "doc")
+                   .withColumn("part", F.pmod(F.xxhash64("doc"), F.lit(4 ** turn))))
+        mixed = (members.groupBy("key", "component").agg(F.count("*").alias("size")).groupBy("key")
+                 .agg(F.count("*").alias("components"), F.max(F.struct("size", "component")).alias("top"))
+                 .where("components > 1").select("key", F.col("top.component").alias("top")))
+        members = members.join(mixed, "key").checkpoint()
+        if links is not None and members.isEmpty():
+            break
+        hubs = ((members if links is None else members.where("component != top")).groupBy("key", "part")
+                .agg(F.max(F.struct("rank", "doc", "component", "n")).alias("hub")).drop("part"))
         pairs = (members.join(hubs, "key")
                  .where((F.col("component") != F.col("hub.component"))
                         & (F.least("n", "hub.n") * 100 >= F.greatest("n", "hub.n") * percent))
                  .select("doc", F.col("hub.doc").alias("hub")).distinct().checkpoint())
         found = _alike(pairs, sets, percent).checkpoint()
-        if links is not None and found.isEmpty():
-            break
-        links = found if links is None else links.union(found)
-        shared = shared.where("members > 2")
-        groups = components(links)
-        placed = (fullness.select("doc").join(groups.withColumnRenamed("node", "doc"), "doc", "left")
-                  .withColumn("component", F.coalesce("component", "doc")))
-        sizes = placed.groupBy("component").agg((-F.count("*")).alias("rank"))
-        ranks = placed.join(sizes, "component")
+        shared = members.join(hubs.select("key", F.col("hub.doc").alias("doc")), ["key", "doc"], "left_anti")
+        if links is None or not found.isEmpty():
+            links = found if links is None else links.union(found)
+            groups = components(links)
+            placed = (fullness.join(groups.withColumnRenamed("node", "doc"), "doc", "left")
+                      .withColumn("component", F.coalesce("component", "doc")).checkpoint())
+        turn += 1
 
     firsts = classes.select("same", "first").join(groups.withColumnRenamed("node", "first"), "first", "left")
     firsts = firsts.select("same", F.coalesce("component", "first").alias("component_id"))

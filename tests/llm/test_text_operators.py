@@ -68,6 +68,13 @@ def test_near_text_groups_match_all_pairs(spark):
         k: (len(sets[k]), group[k], group[k] == k) for k in range(len(texts))}
 
 
+def test_near_text_groups_joined_by_their_edges_alone(spark):
+    # Each text shares 85 percent of its words with the next one, and too few with others.
+    texts = [" ".join(f"w{k}" for k in range(start, start + 200)) for start in range(0, 400, 16)]
+    rows = near_text_groups(_docs(spark, texts), shingle_words=1).collect()
+    assert {x.component_id for x in rows} == {0}
+
+
 def test_text_measures_match_plain_counts():
     texts = [*ODD, "x # | y\nx # | y\n\nx # | y", "a b c d e f a b c d e", "a " * 9, "q\n q\nq "]
     counts = Measures(Words(pa.array(texts))).per_text()
