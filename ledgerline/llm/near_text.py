@@ -8,7 +8,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.components import components
@@ -16,6 +16,7 @@ from ledgerline.llm.minhash import band_keys, signature
 from ledgerline.llm.words import Words, distinct_per_text, text_slices
 
 BROADCAST_ROWS = 500_000
+PARITY_WORDS = 16
 
 
 def _lists(values: list[np.ndarray]) -> pa.Array:
@@ -43,7 +44,24 @@ def _fingerprints(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.R
 
 def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     for ids, sets in _shingle_sets(batches, size):
-        yield pa.record_batch([ids, _lists(sets)], ["doc", "shingles"])
+        yield pa.record_batch([ids, _lists(sets), _lists([_parity(x) for x in sets])], ["doc", "shingles", "parity"])
+
+
+def _parity(hashes: np.ndarray) -> np.ndarray:
+    """One bit for each slot of a small table: whether an odd number of the hashes falls there."""
+    bits = PARITY_WORDS * 64
+    counts = np.bincount((hashes % np.uint64(bits)).astype(np.int64), minlength=bits)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.uint64)
+
+
+def _may_be_alike(percent: int) -> Column:
+    """False only for pairs whose sets surely overlap too little.
+
+    Each parity bit in which two sets differ takes a shingle of its own that only one
+    of them has, and sets alike by ``percent`` have few such shingles for their sizes.
+    """
+    differing = sum(F.bit_count(F.col("parity")[k].bitwiseXOR(F.col("hub.parity")[k])) for k in range(PARITY_WORDS))
+    return differing * (100 + percent) <= (F.col("total") + F.col("hub.total")) * (100 - percent)
 
 
 def _light(rows: DataFrame, count: int) -> DataFrame:
@@ -58,7 +76,7 @@ def _alike(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     union = F.size("shingles") + F.size("hub_shingles") - common
     hubs = (sets.join(_light(pairs.select(F.col("hub").alias("doc")).distinct(), count), "doc", "left_semi")
             .select(F.col("doc").alias("hub"), F.col("shingles").alias("hub_shingles")))
-    return (sets.join(_light(pairs, count), "doc").join(hubs, "hub")
+    return (sets.select("doc", "shingles").join(_light(pairs, count), "doc").join(hubs, "hub")
             .where(common * 100 >= union * percent).select("doc", "hub"))
 
 
@@ -76,10 +94,10 @@ def near_text_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     whole sets, in turns. First each bucket's members are compared with one hub, the
     member whose other buckets are fullest, which is the text that its near copies
     stem from. Linked members need no further comparison. In the buckets that still
-    hold several groups, members outside the largest one are then the hubs, up to four
+    hold several groups, members outside the largest one are then the hubs, up to sixteen
     times as many in each turn. A hub leaves its bucket after its turn, so that no two
-    members of different groups stay uncompared. Texts just below ``percent`` within a
-    large group of near copies cost the most: each is compared with that whole group.
+    members of different groups stay uncompared. From the second turn on, a table of
+    parity bits per text rules out most pairs before their sets are brought together.
 
     A text that is null or has no word has an empty set and is linked with
     nothing, and so is a row without id. Rows that repeat an id are one document,
@@ -97,28 +115,35 @@ def near_text_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     shared = rows.join(shared, "key").checkpoint()
     fullness = shared.groupBy("doc").agg(F.sum("members").alias("rank")).checkpoint()
     sets = (texts.join(_light(fullness.select("doc"), fullness.count()), "doc", "left_semi")
-            .mapInArrow(partial(_sets, size=shingle_words), "doc long, shingles array<long>")
+            .mapInArrow(partial(_sets, size=shingle_words), "doc long, shingles array<long>, parity array<long>")
             .checkpoint())
 
+    parities = sets.select("doc", "parity", F.size("shingles").alias("total")).checkpoint()
+
     links, turn = None, 0
     placed = fullness.withColumn("component", F.col("doc"))
     while True:
         members = (shared.select("doc", "n", "key").join(placed, "doc")
-                   .withColumn("part", F.pmod(F.xxhash64("doc"), F.lit(4 ** turn))))
+                   .withColumn("part", F.pmod(F.xxhash64("doc"), F.lit(16 ** turn))))
         mixed = (members.groupBy("key", "component").agg(F.count("*").alias("size")).groupBy("key")
                  .agg(F.count("*").alias("components"), F.max(F.struct("size", "component")).alias("top"))
                  .where("components > 1").select("key", F.col("top.component").alias("top")))
-        members = members.join(mixed, "key").checkpoint()
+        members = members.join(mixed, "key")
+        likely, details = F.lit(True), []
+        if links is not None:
+            members = members.join(parities, "doc")
+            likely, details = _may_be_alike(percent), ["total", "parity"]
+        members = members.checkpoint()
         if links is not None and members.isEmpty():
             break
         hubs = ((members if links is None else members.where("component != top")).groupBy("key", "part")
-                .agg(F.max(F.struct("rank", "doc", "component", "n")).alias("hub")).drop("part"))
+                .agg(F.max(F.struct("rank", "doc", "component", "n", *details)).alias("hub")).drop("part"))
         pairs = (members.join(hubs, "key")
                  .where((F.col("component") != F.col("hub.component"))
-                        & (F.least("n", "hub.n") * 100 >= F.greatest("n", "hub.n") * percent))
+                        & (F.least("n", "hub.n") * 100 >= F.greatest("n", "hub.n") * percent) & likely)
                  .select("doc", F.col("hub.doc").alias("hub")).distinct().checkpoint())
         found = _alike(pairs, sets, percent).checkpoint()
-        shared = members.join(hubs.select("key", F.col("hub.doc").alias("doc")), ["key", "doc"], "left_anti")
+        shared = members.select("doc", "n", "key").join(hubs.select("key", F.col("hub.doc").alias("doc")), ["key", "doc"], "left_anti")
         if links is None or not found.isEmpty():
             links = found if links is None else links.union(found)
             groups = components(links)
