@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerline.functions.columns import ntz_literal
+
 
 # Pivot comparison operators accepted by :func:`pivot`.
 _PIVOT_CMP = {
@@ -210,27 +212,27 @@ def generate_series(spark: SparkSession, upper_bound: int,
 _SPINE_UNITS = ("day", "week", "month", "quarter", "year", "hour", "minute", "second")
 
 
+def _unit_number(value: dt.date | dt.datetime | str, datepart: str) -> int:
+    """The number of the unit that holds ``value``, counted from year 1; weeks start on Monday."""
+    moment = _as_datetime(value)
+    days = moment.toordinal() - 1
+    seconds = days * 86400 + moment.hour * 3600 + moment.minute * 60 + moment.second
+    return {"year": moment.year, "quarter": moment.year * 4 + (moment.month - 1) // 3,
+            "month": moment.year * 12 + moment.month, "week": days // 7, "day": days,
+            "hour": seconds // 3600, "minute": seconds // 60, "second": seconds}[datepart]
+
+
 def intervals_between(start: dt.date | dt.datetime, end: dt.date | dt.datetime, datepart: str) -> int:
-    """Number of ``datepart`` boundaries from ``start`` to ``end``, the end excluded."""
+    """Number of ``datepart`` boundaries crossed from ``start`` to ``end``."""
     datepart = datepart.lower()
-    if datepart == "day":
-        return (_as_date(end) - _as_date(start)).days
-    if datepart == "week":
-        return ((_as_date(end) - _as_date(start)).days) // 7
-    if datepart in ("month", "quarter", "year"):
-        s, e = _as_date(start), _as_date(end)
-        months = (e.year - s.year) * 12 + (e.month - s.month)
-        return {"month": months, "quarter": months // 3 if months >= 0 else -((-months) // 3),
-                "year": e.year - s.year}[datepart]
-    seconds = (_as_datetime(end) - _as_datetime(start)).total_seconds()
-    return int(seconds // {"hour": 3600, "minute": 60, "second": 1}[datepart])
+    return _unit_number(end, datepart) - _unit_number(start, datepart)
 
 
 def date_spine(spark: SparkSession, datepart: str, start_date, end_date,
                num_partitions: int | None = None) -> DataFrame:
     """Column ``date_<datepart>``: ``start + i`` units for i in ``[0, N)``.
 
-    N is the number of units between the two bounds, so the end is
+    N is the number of unit boundaries between the two bounds, so the end is
     excluded. Dates are produced by adding ``i`` units to the start, so
     month ends do not drift. Day-or-coarser spines are DATE, finer ones
     TIMESTAMP_NTZ. N below 1 raises.
@@ -244,7 +246,7 @@ def date_spine(spark: SparkSession, datepart: str, start_date, end_date,
     ids = spark.range(0, n, numPartitions=num_partitions)
     name = f"date_{datepart}"
     if datepart in ("hour", "minute", "second"):
-        start = F.lit(_as_datetime(start_date)).cast("timestamp_ntz")
+        start = ntz_literal(_as_datetime(start_date))
         unit = datepart.upper()
         return ids.select(F.timestamp_add(unit, F.col("id"), start).cast("timestamp_ntz").alias(name))
     start = F.lit(_as_date(start_date))

@@ -30,7 +30,6 @@ from ledgerline.operators.ranking import keep_greatest
 from ledgerline.plans.tables import (
     path_exists,
     read_mark,
-    read_table_or_none,
     recover_pending_upsert,
     upsert_partitions,
     write_mark,
@@ -225,8 +224,9 @@ def batch_days(raw: DataFrame) -> tuple[list[dt.date], dt.datetime | None]:
 def run_incremental(spark: SparkSession, raw: DataFrame, target_path: str) -> dict:
     """One incremental run of the staging table stored at ``target_path``.
 
-    Reads raw rows strictly newer than the stored high-water mark (all rows
-    when the table is missing or empty), stages them, replaces rows with an
+    Reads raw rows strictly newer than the stored high-water mark, or all rows
+    when none is stored: the table is then missing, or a first run stopped
+    partway and may lack any of its days. Stages them, replaces rows with an
     equal surrogate key and inserts the rest, rewriting only the days the
     batch touches. The mark is recorded after the write succeeds, so a run
     stopped midway is replayed in full by the next one, and the upsert is
@@ -234,10 +234,6 @@ def run_incremental(spark: SparkSession, raw: DataFrame, target_path: str) -> di
     """
     recover_pending_upsert(spark, target_path, "ingestion_date", STAGING_SCHEMA, STAGING_COLUMNS)
     mark = read_mark(spark, target_path)
-    if mark is None:
-        existing = read_table_or_none(spark, target_path, STAGING_SCHEMA)
-        if existing is not None:
-            mark = existing.agg(F.max("ingestion_timestamp")).first()[0]
     batch = raw_after(raw, mark)
     days, new_mark = batch_days(batch)
     if new_mark is None:

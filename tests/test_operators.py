@@ -12,6 +12,7 @@ from ledgerline.operators import (
     date_spine,
     deduplicate,
     generate_series,
+    intervals_between,
     group_by_position,
     keep_greatest,
     pivot,
@@ -116,6 +117,13 @@ def test_generate_series_and_spines(spark):
         date_spine(spark, "day", "2026-01-02", "2026-01-02")
 
 
+def test_intervals_count_boundaries():
+    assert intervals_between("2026-03-31", "2026-04-01", "quarter") == 1
+    assert intervals_between("2026-01-04", "2026-01-05", "week") == 1  # Sunday to Monday
+    assert intervals_between("2026-01-05", "2026-01-11", "week") == 0
+    assert intervals_between("2026-01-01 10:30:00", "2026-01-01 12:15:00", "hour") == 2
+
+
 def test_tagged_difference_set_semantics(spark):
     a = spark.createDataFrame([(1, None), (1, None), (2, "x"), (3, "y")], "k int, v string")
     b = spark.createDataFrame([(1, None), (2, "X"), (4, None)], "k int, v string")

@@ -161,6 +161,16 @@ def test_incremental_first_run_on_empty_input(spark, scratch_dir):
     assert read_staging(spark, target).count() == 12
 
 
+def test_stopped_first_run_is_made_good(spark, scratch_dir):
+    raw = _raw_rows(spark)
+    target = os.path.join(scratch_dir, "staging")
+    staged = stage_snapshots(raw)
+    # A first run stopped partway: the last day is stored, and no mark.
+    staged.where(F.col("ingestion_date") == "2026-01-04").write.partitionBy("ingestion_date").parquet(target)
+    run_incremental(spark, raw, target)
+    assert not diff([tuple(r) for r in read_staging(spark, target).collect()], [tuple(r) for r in staged.collect()])
+
+
 def test_stopped_swap_is_finished_by_next_run(spark, scratch_dir):
     raw = _raw_rows(spark)
     target = os.path.join(scratch_dir, "staging")
