@@ -5,9 +5,12 @@ from __future__ import annotations
 import re
 import zlib
 from base64 import b64decode
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
+from hashlib import blake2b
 from typing import NamedTuple
 
+import numpy as np
+
 KINDS = ("assign", "access", "hex")
 LARGEST_LAYER = 1 << 26
 
@@ -18,9 +21,18 @@ _SHORTEST_VALUE = 6
 
 _PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _ESCAPE = re.compile(r"\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})|&#([0-9]{1,7});|&#[xX]([0-9A-Fa-f]{1,6});")
-_BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}={0,2}")
+_SHORTEST_RUN = 16  # twelve bytes, as in token=abc123
+_BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
+_BREAK = re.compile(r"[\t ]*(?:\r?\n|(?:\\r)?\\n)[\t ]*")
+_WRAPPED = re.compile(
+    rf"(?<![A-Za-z0-9+/_-])(?=[A-Za-z0-9+/_-]{{16}}|[A-Za-z0-9+/_-]++{_BREAK.pattern}[A-Za-z0-9+/_-])"
+    rf"[A-Za-z0-9+/_-]++(?:{_BREAK.pattern}[A-Za-z0-9+/_-]++)*+={{0,2}}")
+_PACKED = re.compile(r"(?:(?<![A-Za-z0-9])|(?<=\\n))(?:H4s|e[A-P])")
 _URL_SAFE = str.maketrans("-_", "+/")
-_READABLE = re.compile(r"[\x09\x0A\x0D\x20-\x7E -�]*")
+_TEXT = re.compile(rb"(?:[\0\t\n\r\x20-\x7E]++|[\xC2-\xF4][\x80-\xBF]{1,3}+)++")
+_SHORTEST_TEXT = 12
+_BAD_BYTE = re.compile("[\uDC80-\uDCFF]")
+_UNREADABLE = re.compile("[\\x00-\\x08\\x0B\\x0C\\x0E-\\x1F\\x7F-\\x9F\uFFFD]")
 
 
 class Span(NamedTuple):
@@ -33,12 +45,23 @@ class Span(NamedTuple):
 
 
 class Layer(NamedTuple):
-    """A decoded text; character ``k`` stems from ``starts[k]`` to ``ends[k]`` of the original."""
+    """A decoded text; character ``k`` stems from ``starts[k]`` to ``ends[k]`` of the original.
+
+    ``run`` marks what was decoded from one base64 run alone. ``inline`` marks a text in
+    which decoded runs stand in their old places; each of their characters stems from
+    the whole run.
+    """
 
     text: str
-    starts: Sequence[int]
-    ends: Sequence[int]
+    starts: np.ndarray
+    ends: np.ndarray
     depth: int
+    run: bool = False
+    inline: bool = False
+
+    def in_one_run(self, start: int, end: int) -> bool:
+        """Whether an inline text's stretch lies in a single run, which is also searched alone."""
+        return self.inline and self.starts[start] == self.starts[end - 1] and self.ends[start] == self.ends[end - 1]
 
 
 def plain_secrets(text: str) -> Iterator[tuple[str, int, int]]:
@@ -51,79 +74,181 @@ def plain_secrets(text: str) -> Iterator[tuple[str, int, int]]:
             yield kind, match.start(), match.end()
 
 
-def _replaced(layer: Layer, pattern: re.Pattern, decode: Callable[[re.Match], str | None]) -> Layer | None:
-    """The layer with each match decoded in place; None if nothing was."""
+def _layer_secrets(layer: Layer) -> Iterator[tuple[str, int, int]]:
+    """The layer's secrets by their places in the original text.
+
+    In a base64 run, a secret takes the readable text around it along, so that no torn
+    code is left of it.
+    """
+    hits = list(plain_secrets(layer.text))
+    odd = [-1, *(x.start() for x in _UNREADABLE.finditer(layer.text)), len(layer.text)] if hits and layer.run else []
+    for kind, start, end in hits:
+        if layer.in_one_run(start, end):
+            continue
+        if layer.run:
+            after = int(np.searchsorted(odd, start))
+            start, end = odd[after - 1] + 1, odd[after]
+        yield kind, int(layer.starts[start]), int(layer.ends[end - 1])
+
+
+def _text(data: bytes) -> tuple[str, np.ndarray]:
+    """The bytes as text, and the first byte of each character.
+
+    Bytes that aren't UTF-8 become U+FFFD.
+    """
+    at = np.arange(len(data))
+    text = data.decode("utf-8", "surrogateescape")
+    if len(text) < len(data) or not text.isascii():
+        codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
+        sizes = 1 + (codes >= 0x80) + (codes >= 0x800) + (codes >= 0x10000)
+        sizes[(codes >= 0xDC80) & (codes < 0xDD00)] = 1
+        at = at[np.cumsum(sizes) - sizes]
+    return _BAD_BYTE.sub("\uFFFD", text), at
+
+
+def _texts(data: bytes) -> Iterator[tuple[str, np.ndarray]]:
+    """The stretches of text in the data, other bytes left out; none is too short for a secret.
+
+    A secret has no byte outside of such a stretch, in whatever way it is encoded there.
+    """
+    for match in _TEXT.finditer(data):
+        if match.end() - match.start() >= _SHORTEST_TEXT:
+            text, at = _text(match[0])
+            yield text, at + match.start()
+
+
+def _replaced(layer: Layer, pattern: re.Pattern,
+              decode: Callable[[re.Match], tuple[str, np.ndarray, np.ndarray] | None]) -> Layer | None:
+    """The layer with each match decoded in place; None if nothing was.
+
+    ``decode`` returns a text and the first and last place in the match that each of its
+    characters stems from.
+    """
     text, starts, ends, done = [], [], [], 0
     for match in pattern.finditer(layer.text):
         decoded = decode(match)
         if decoded is not None:
             a, b = match.span()
-            text += [layer.text[done:a], decoded]
-            starts += [*layer.starts[done:a], *[layer.starts[a]] * len(decoded)]
-            ends += [*layer.ends[done:a], *[layer.ends[b - 1]] * len(decoded)]
+            text += [layer.text[done:a], decoded[0]]
+            starts += [layer.starts[done:a], layer.starts[a + decoded[1]]]
+            ends += [layer.ends[done:a], layer.ends[a + decoded[2]]]
             done = b
     if not text:
         return None
-    return Layer("".join([*text, layer.text[done:]]), [*starts, *layer.starts[done:]],
-                 [*ends, *layer.ends[done:]], layer.depth + 1)
+    return layer._replace(text="".join([*text, layer.text[done:]]), starts=np.concatenate([*starts, layer.starts[done:]]),
+                          ends=np.concatenate([*ends, layer.ends[done:]]), depth=layer.depth + 1)
 
 
-def _from_percent(match: re.Match) -> str | None:
-    return bytes.fromhex(match[0].replace("%", "")).decode("utf-8", "replace")
+def _from_percent(match: re.Match) -> tuple[str, np.ndarray, np.ndarray]:
+    data = bytes.fromhex(match[0].replace("%", ""))
+    text, _ = _text(data)
+    return text, np.zeros(len(text), int), np.full(len(text), len(match[0]) - 1)
 
 
-def _from_escape(match: re.Match) -> str | None:
+def _from_escape(match: re.Match) -> tuple[str, np.ndarray, np.ndarray] | None:
     code = int(match[3]) if match[3] else int(match[1] or match[2] or match[4], 16)
-    return chr(code) if code < 0x110000 and not 0xD800 <= code < 0xE000 else None
+    if code >= 0x110000 or 0xD800 <= code < 0xE000:
+        return None
+    return chr(code), np.array([0]), np.array([len(match[0]) - 1])
+
+
+def _is_packed(data: bytes) -> bool:
+    """Whether the data starts like gzip or zlib."""
+    return data[:2] == b"\x1f\x8b" or (data[:1] == b"\x78" and int.from_bytes(data[:2]) % 31 == 0)
 
 
 def _inflated(data: bytes) -> bytes:
     """Undo gzip or zlib compression; other data comes back as it is."""
-    if data[:2] == b"\x1f\x8b" or (data[:1] == b"\x78" and int.from_bytes(data[:2]) % 31 == 0):
+    while _is_packed(data):
         try:
-            return zlib.decompressobj(wbits=47).decompress(data, LARGEST_LAYER)
+            data = zlib.decompressobj(wbits=47).decompress(data, LARGEST_LAYER)
         except zlib.error:
-            return data
+            break
     return data
 
 
-def _from_base64(match: re.Match) -> str | None:
+def _from_base64(match: re.Match) -> tuple[str, np.ndarray, np.ndarray] | None:
+    """A readable text to stand in the run's place."""
     body = match[0].rstrip("=").translate(_URL_SAFE)
     if len(body) % 4 == 1:
         return None
     data = b64decode(body + "=" * (-len(body) % 4))
-    while (inner := _inflated(data)) != data:
-        data = inner
-    try:
-        text = data.decode()
-    except UnicodeDecodeError:
+    data = _inflated(data)
+    if not _TEXT.fullmatch(data):
         return None
-    return text if _READABLE.fullmatch(text) else None
+    text, _ = _text(data)
+    if _UNREADABLE.search(text):
+        return None
+    return text, np.zeros(len(text), int), np.full(len(text), len(match[0]) - 1)
+
 
+def _runs(layer: Layer) -> Iterator[Layer]:
+    """What each base64 run holds, its lines joined, as layers of their own.
 
-_DECODERS = ((_PERCENT, _from_percent), (_ESCAPE, _from_escape), (_BASE64, _from_base64))
+    A run may start with a path or a word that isn't part of the code, so it is
+    decoded from each of its first four characters. Compressed data is looked for
+    at its start and after line breaks and punctuation.
+    """
+    for match in _WRAPPED.finditer(layer.text):
+        a, b = match.span()
+        if layer.in_one_run(a, b):
+            continue
+        kept = np.ones(b - a, bool)
+        for gap in _BREAK.finditer(match[0]):
+            kept[slice(*gap.span())] = False
+        places = a + np.flatnonzero(kept)
+        body = _BREAK.sub("", match[0]).rstrip("=").translate(_URL_SAFE)
+        if len(body) < _SHORTEST_RUN:
+            continue
+        packed = np.searchsorted(places, [a + x.start() for x in _PACKED.finditer(match[0])])
+        for skipped in range(4):
+            code = body[skipped:]
+            code = code[:-1] if len(code) % 4 == 1 else code
+            data = b64decode(code + "=" * (-len(code) % 4))
+            for text, at in _texts(data):
+                first = skipped + at // 3 * 4
+                yield Layer(text, layer.starts[places[first]],
+                            layer.ends[places[np.minimum(first + 3, len(places) - 1)]], layer.depth + 1, run=True)
+            for start in packed[packed % 4 == skipped]:
+                inner = data[(start - skipped) // 4 * 3:]
+                if _is_packed(inner):
+                    for text, _ in _texts(_inflated(inner)):
+                        yield Layer(text, np.broadcast_to(layer.starts[places[start]], len(text)),
+                                    np.broadcast_to(layer.ends[b - 1], len(text)), layer.depth + 1, run=True)
+
+
+def _inner_layers(layer: Layer) -> Iterator[Layer]:
+    for pattern, decode in ((_PERCENT, _from_percent), (_ESCAPE, _from_escape), (_BASE64, _from_base64)):
+        inner = _replaced(layer, pattern, decode)
+        if inner is not None:
+            yield inner._replace(inline=True) if decode is _from_base64 else inner
+    yield from _runs(layer)
 
 
 def secret_spans(text: str) -> list[Span]:
     """All secrets in the text and in its decoded layers, by start, then in order of ``KINDS``.
 
-    A worklist holds layers still to be read. Each way of decoding that changes a
-    layer adds the result as a new one, unless the same text was read before, so the
-    search ends once nothing new turns up. A secret in a layer is mapped back to the
-    encoded characters that it stems from; one that also stands openly at the same
-    place is listed once. Compressed data is unpacked up to ``LARGEST_LAYER`` bytes.
+    Each way of decoding that changes a layer gives new ones, which are searched in
+    turn unless the same text from the same place was read before, so the search ends
+    once nothing new turns up. Layers are decoded only when their turn comes.
+    Compressed data is unpacked up to ``LARGEST_LAYER`` bytes. A secret in a layer is
+    mapped back to the encoded characters that it stems from; one that also stands
+    openly at the same place is listed once.
     """
     found = {key: 0 for key in plain_secrets(text)}
-    waiting, seen = [Layer(text, range(len(text)), range(1, len(text) + 1), 0)], {text}
+    places = np.arange(len(text) + 1)
+    waiting, seen = [_inner_layers(Layer(text, places[:-1], places[1:], 0))], set()
     while waiting:
-        layer = waiting.pop()
-        if layer.depth:
-            for kind, start, end in plain_secrets(layer.text):
-                found.setdefault((kind, layer.starts[start], layer.ends[end - 1]), layer.depth)
-        for pattern, decode in _DECODERS:
-            inner = _replaced(layer, pattern, decode)
-            if inner is not None and inner.text not in seen:
-                seen.add(inner.text)
-                waiting.append(inner)
+        layer = next(waiting[-1], None)
+        if layer is None:
+            waiting.pop()
+        elif layer.text:
+            mark = (blake2b(layer.text.encode("utf-8", "surrogatepass"), digest_size=16).digest(),
+                    int(layer.starts[0]), int(layer.ends[-1]), layer.inline)
+            if mark not in seen:
+                seen.add(mark)
+                for key in _layer_secrets(layer):
+                    found[key] = min(found.get(key, layer.depth), layer.depth)
+                waiting.append(_inner_layers(layer))
     spans = [Span(*key, depth) for key, depth in found.items()]
     return sorted(spans, key=lambda x: (x.start, KINDS.index(x.kind), x.end))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
-from base64 import b64encode
+from base64 import b64encode, encodebytes
 from collections import Counter
 from hashlib import sha256
 
@@ -122,6 +122,24 @@ def test_secrets_in_plain_sight_and_in_layers(spark):
     assert clean == [None, "", 'a [secret]" b']
 
 
+def test_secrets_in_short_wrapped_and_joined_base64():
+    # Invented credentials.
+    def coded(text):
+        return b64encode(text.encode()).decode()
+
+    assert [tuple(x) for x in secret_spans(f"a {coded('token=abc123')} b")] == [("assign", 2, 18, 1)]
+    assert len(secret_spans(coded("secret=abc123"))) == 1
+    path = "host.test/login/" + coded("password=hunter22")
+    assert [tuple(x) for x in secret_spans(f"{path}/next")] == [("assign", 16, len(path), 1)]
+    assert len(secret_spans(f"x-{coded('password=hunter22')}-y")) == 1
+    noise = sha256(b"noise").hexdigest().upper().replace("A", "\n")
+    for before in range(40, 58):
+        text = f"{noise[:before]} password=hunter22 {noise}".encode()
+        for data in (text, zlib.compress(text)):
+            for line_end in ("\n", "\r\n  "):
+                assert len(secret_spans("see\n" + encodebytes(data).decode().replace("\n", line_end))) == 1
+
+
 @pytest.fixture(scope="module")
 def real(spark, tables_medium):
     return (spark.read.parquet(f"{tables_medium}/documents.parquet"),
