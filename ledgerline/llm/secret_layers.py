@@ -31,6 +31,7 @@ _PACKED = re.compile(r"(?:(?<![A-Za-z0-9])|(?<=\\n))(?:H4s|e[A-P])")
 _URL_SAFE = str.maketrans("-_", "+/")
 _TEXT = re.compile(rb"(?:[\0\t\n\r\x20-\x7E]++|[\xC2-\xF4][\x80-\xBF]{1,3}+)++")
 _SHORTEST_TEXT = 12
+_WIDE = re.compile(rb"(?:[^\0]\0{1,3}){4,}")
 _BAD_BYTE = re.compile("[\uDC80-\uDCFF]")
 _UNREADABLE = re.compile("[\\x00-\\x08\\x0B\\x0C\\x0E-\\x1F\\x7F-\\x9F\uFFFD]")
 
@@ -94,9 +95,15 @@ def _layer_secrets(layer: Layer) -> Iterator[tuple[str, int, int]]:
 def _text(data: bytes) -> tuple[str, np.ndarray]:
     """The bytes as text, and the first byte of each character.
 
-    Bytes that aren't UTF-8 become U+FFFD.
+    Bytes that aren't UTF-8 become U+FFFD. Zeros that pad the characters of UTF-16 and
+    UTF-32 are left out.
     """
     at = np.arange(len(data))
+    if _WIDE.search(data):
+        values, kept = np.frombuffer(data, np.uint8), np.ones(len(data), bool)
+        for match in _WIDE.finditer(data):
+            kept[match.start():match.end()] = values[match.start():match.end()] != 0
+        data, at = values[kept].tobytes(), at[kept]
     text = data.decode("utf-8", "surrogateescape")
     if len(text) < len(data) or not text.isascii():
         codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")

@@ -140,6 +140,14 @@ def test_secrets_in_short_wrapped_and_joined_base64():
                 assert len(secret_spans("see\n" + encodebytes(data).decode().replace("\n", line_end))) == 1
 
 
+def test_secrets_beside_unreadable_characters():
+    secret = "password=hunter22"  # an invented credential
+    for text in (f"\U0001F600 {secret}", f"\0{secret}\x1b"):
+        assert len(secret_spans(b64encode(text.encode()).decode())) == 1
+    for code in ("latin-1", "utf-16", "utf-16-be", "utf-32"):
+        assert len(secret_spans(b64encode(f"é {secret} é".encode(code)).decode())) == 1
+
+
 @pytest.fixture(scope="module")
 def real(spark, tables_medium):
     return (spark.read.parquet(f"{tables_medium}/documents.parquet"),
