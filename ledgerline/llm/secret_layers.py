@@ -5,14 +5,18 @@ from __future__ import annotations
 import re
 import zlib
 from base64 import b64decode
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from hashlib import blake2b
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
 
 KINDS = ("assign", "access", "hex")
-LARGEST_LAYER = 1 << 26
+PIECE = 1 << 20
+LARGEST_PIECE = 1 << 26
+OVERLAP = 1 << 12
 
 _ASSIGN = re.compile(r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
@@ -29,6 +33,7 @@ _WRAPPED = re.compile(
     rf"[A-Za-z0-9+/_-]++(?:{_BREAK.pattern}[A-Za-z0-9+/_-]++)*+={{0,2}}")
 _PACKED = re.compile(r"(?:(?<![A-Za-z0-9])|(?<=\\n))(?:H4s|e[A-P])")
 _URL_SAFE = str.maketrans("-_", "+/")
+_RUN_BYTES = b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-=\r\n"
 _TEXT = re.compile(rb"(?:[\0\t\n\r\x20-\x7E]++|[\xC2-\xF4][\x80-\xBF]{1,3}+)++")
 _SHORTEST_TEXT = 12
 _WIDE = re.compile(rb"(?:[^\0]\0{1,3}){4,}")
@@ -164,14 +169,51 @@ def _is_packed(data: bytes) -> bool:
     return data[:2] == b"\x1f\x8b" or (data[:1] == b"\x78" and int.from_bytes(data[:2]) % 31 == 0)
 
 
-def _inflated(data: bytes) -> bytes:
-    """Undo gzip or zlib compression; other data comes back as it is."""
-    while _is_packed(data):
-        try:
-            data = zlib.decompressobj(wbits=47).decompress(data, LARGEST_LAYER)
-        except zlib.error:
-            break
-    return data
+def _inflated(chunks: Iterable[bytes]) -> Iterator[bytes]:
+    """Undo gzip or zlib compression, member after member, as far as the data is sound."""
+    engine, data = None, b""
+    for part in (chunk[at:at + OVERLAP] for chunk in chunks for at in range(0, len(chunk), OVERLAP)):
+        data, full = data + part, False
+        while data or full:
+            if engine is None:
+                data = data.lstrip(b"\0")
+                if len(data) < 2:
+                    break
+                if not _is_packed(data):
+                    return
+                engine = zlib.decompressobj(wbits=47)
+            try:
+                out = engine.decompress(data, PIECE)
+            except zlib.error:
+                return
+            yield out
+            full, data = len(out) == PIECE, engine.unconsumed_tail
+            if engine.eof:
+                engine, full, data = None, False, engine.unused_data
+
+
+def _unpacked(chunks: Callable[[], Iterator[bytes]]) -> Iterator[bytes]:
+    """All of the data in pieces of bounded size, then what is compressed in it once more.
+
+    A piece starts with the end of the one before, back to the start of a base64 run
+    that reaches there unless the run exceeds ``LARGEST_PIECE``.
+    """
+    parts, size, most, head = [], 0, PIECE, b""
+    for chunk in chunks():
+        head = head if len(head) > 1 else head + chunk[:2]
+        parts.append(chunk)
+        size += len(chunk)
+        if size >= most:
+            piece = b"".join(parts)
+            yield piece
+            cut = min(len(piece) - OVERLAP, len(piece.rstrip(_RUN_BYTES)))
+            parts = [piece[cut if len(piece) - cut < LARGEST_PIECE else -OVERLAP:]]
+            size = len(parts[0])
+            most = max(PIECE, size) + size
+    if size:
+        yield b"".join(parts)
+    if _is_packed(head):
+        yield from _unpacked(lambda: _inflated(chunks()))
 
 
 def _from_base64(match: re.Match) -> tuple[str, np.ndarray, np.ndarray] | None:
@@ -180,7 +222,9 @@ def _from_base64(match: re.Match) -> tuple[str, np.ndarray, np.ndarray] | None:
     if len(body) % 4 == 1:
         return None
     data = b64decode(body + "=" * (-len(body) % 4))
-    data = _inflated(data)
+    if _is_packed(data):
+        pieces = list(islice(_unpacked(lambda: _inflated([data])), 2))
+        data = pieces[0] if len(pieces) == 1 else data
     if not _TEXT.fullmatch(data):
         return None
     text, _ = _text(data)
@@ -219,9 +263,10 @@ def _runs(layer: Layer) -> Iterator[Layer]:
             for start in packed[packed % 4 == skipped]:
                 inner = data[(start - skipped) // 4 * 3:]
                 if _is_packed(inner):
-                    for text, _ in _texts(_inflated(inner)):
-                        yield Layer(text, np.broadcast_to(layer.starts[places[start]], len(text)),
-                                    np.broadcast_to(layer.ends[b - 1], len(text)), layer.depth + 1, run=True)
+                    for piece in _unpacked(partial(_inflated, [inner])):
+                        for text, _ in _texts(piece):
+                            yield Layer(text, np.broadcast_to(layer.starts[places[start]], len(text)),
+                                        np.broadcast_to(layer.ends[b - 1], len(text)), layer.depth + 1, run=True)
 
 
 def _inner_layers(layer: Layer) -> Iterator[Layer]:
@@ -237,8 +282,8 @@ def secret_spans(text: str) -> list[Span]:
 
     Each way of decoding that changes a layer gives new ones, which are searched in
     turn unless the same text from the same place was read before, so the search ends
-    once nothing new turns up. Layers are decoded only when their turn comes.
-    Compressed data is unpacked up to ``LARGEST_LAYER`` bytes. A secret in a layer is
+    once nothing new turns up. Layers are decoded only when their turn comes, and
+    compressed data piece by piece, so that memory stays bounded. A secret in a layer is
     mapped back to the encoded characters that it stems from; one that also stands
     openly at the same place is listed once.
     """

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import os
 import re
 import zlib
@@ -148,6 +149,15 @@ def test_secrets_beside_unreadable_characters():
         assert len(secret_spans(b64encode(f"é {secret} é".encode(code)).decode())) == 1
 
 
+def test_secrets_anywhere_in_compressed_data():
+    secret = b" password=hunter22 "  # an invented credential
+    long = gzip.compress("é".encode() * (1 << 25) + b"x" + secret)
+    for data in (long, gzip.compress(b"one") + gzip.compress(secret), gzip.compress(gzip.compress(secret))):
+        assert len(secret_spans(b64encode(data).decode())) == 1
+    for before in range((1 << 20) - 20, 1 << 20, 3):
+        assert len(secret_spans(b64encode(zlib.compress(b"." * before + secret)).decode())) == 1
+
+
 @pytest.fixture(scope="module")
 def real(spark, tables_medium):
     return (spark.read.parquet(f"{tables_medium}/documents.parquet"),
