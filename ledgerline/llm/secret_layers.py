@@ -83,17 +83,20 @@ def plain_secrets(text: str) -> Iterator[tuple[str, int, int]]:
 def _layer_secrets(layer: Layer) -> Iterator[tuple[str, int, int]]:
     """The layer's secrets by their places in the original text.
 
-    In a base64 run, a secret takes the readable text around it along, so that no torn
-    code is left of it.
+    Secrets of a kind share out the readable text around them in a base64 run, so that
+    no torn code is left of it.
     """
     hits = list(plain_secrets(layer.text))
     odd = [-1, *(x.start() for x in _UNREADABLE.finditer(layer.text)), len(layer.text)] if hits and layer.run else []
-    for kind, start, end in hits:
+    for k, (kind, start, end) in enumerate(hits):
         if layer.in_one_run(start, end):
             continue
         if layer.run:
             after = int(np.searchsorted(odd, start))
-            start, end = odd[after - 1] + 1, odd[after]
+            if k == 0 or hits[k - 1][0] != kind or hits[k - 1][2] <= odd[after - 1]:
+                start = odd[after - 1] + 1
+            following = hits[k + 1][1] if k + 1 < len(hits) and hits[k + 1][0] == kind else len(layer.text)
+            end = min(odd[after], following)
         yield kind, int(layer.starts[start]), int(layer.ends[end - 1])
 
 
@@ -153,8 +156,8 @@ def _replaced(layer: Layer, pattern: re.Pattern,
 
 def _from_percent(match: re.Match) -> tuple[str, np.ndarray, np.ndarray]:
     data = bytes.fromhex(match[0].replace("%", ""))
-    text, _ = _text(data)
-    return text, np.zeros(len(text), int), np.full(len(text), len(match[0]) - 1)
+    text, at = _text(data)
+    return text, at * 3, np.append(at[1:], len(data)) * 3 - 1
 
 
 def _from_escape(match: re.Match) -> tuple[str, np.ndarray, np.ndarray] | None:

@@ -158,6 +158,14 @@ def test_secrets_anywhere_in_compressed_data():
         assert len(secret_spans(b64encode(zlib.compress(b"." * before + secret)).decode())) == 1
 
 
+def test_each_secret_of_an_encoded_text_has_its_span():
+    settings = "\n".join(f"password=hunter2{k}" for k in range(5))  # invented credentials
+    for code in (b64encode(settings.encode()).decode(), "".join(f"%{x:02X}" for x in settings.encode())):
+        spans = secret_spans(f"x {code} y")
+        assert len(spans) == 5
+        assert all(a.end <= b.start for a, b in zip(spans, spans[1:], strict=False))
+
+
 @pytest.fixture(scope="module")
 def real(spark, tables_medium):
     return (spark.read.parquet(f"{tables_medium}/documents.parquet"),
