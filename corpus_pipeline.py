@@ -20,9 +20,13 @@ from ledgerline.session import checkpoint_root
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Drop documents without any letter, and name the language of those that lack one."""
-    return (with_language(docs).where(F.col("lang_pred") != UNKNOWN)
-            .withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns))
+    """Drop documents without any letter, and name the language of those that lack one.
+
+    If no document has a language to learn from, those without one stay so.
+    """
+    told = F.col("lang_pred") != UNKNOWN
+    return (with_language(docs).where(told | F.col("text").rlike(r"\p{L}"))
+            .withColumn("lang", F.coalesce("lang", F.when(told, F.col("lang_pred")))).select(*docs.columns))
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -17,6 +17,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from corpus_pipeline import known_language
 from ledgerline.llm.byte_bpe import SPLIT, decode_ids, default_ranks_file, encode_texts, read_ranks
 from ledgerline.llm.languages import with_language
 from ledgerline.llm.line_labels import fit_line_model, line_quality
@@ -166,6 +167,12 @@ def test_each_secret_of_an_encoded_text_has_its_span():
         assert all(a.end <= b.start for a, b in zip(spans, spans[1:], strict=False))
 
 
+def test_corpus_without_languages_keeps_all_texts_with_letters(spark):
+    docs = _docs(spark, [None, "", "12 !", "some words", "é"]).withColumn("lang", F.lit(None).cast("string"))
+    rows = known_language(spark, docs, "").collect()
+    assert sorted((x.doc_id, x.lang) for x in rows) == [(3, None), (4, None)]
+
+
 @pytest.fixture(scope="module")
 def real(spark, tables_medium):
     return (spark.read.parquet(f"{tables_medium}/documents.parquet"),
