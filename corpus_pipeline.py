@@ -30,9 +30,24 @@ def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFra
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep the document with the least id of each group of near copies."""
-    copies = near_text_groups(docs).where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each group of near copies, that with the least id; null comes last.
+
+    Rows are told apart by id and text, so an id may stand for several texts. Of rows
+    equal in both, one stays.
+    """
+    keyed = docs.withColumn("_row", F.xxhash64("doc_id", F.lit("/"), "text"))
+    rows = (keyed.groupBy("_row").agg(F.first("doc_id").alias("_id"), F.count("*").alias("_times")).checkpoint())
+    groups = near_text_groups(keyed.select(F.col("_row").alias("doc_id"), "text"))
+    members = (groups.select(F.col("doc_id").alias("_row"), "component_id").distinct().join(rows, "_row")
+               .withColumn("_rank", F.struct(F.col("_id").isNull(), "_id", "_row")).checkpoint())
+    least = members.groupBy("component_id").agg(F.min("_rank").alias("_least"))
+    copies = members.join(least, "component_id").where(F.col("_rank") != F.col("_least")).select("_row")
+    repeated = rows.where("_times > 1").select("_row")
+    kept = keyed.join(copies, "_row", "left_anti")
+    if repeated.isEmpty():
+        return kept.select(*docs.columns)
+    once = kept.join(repeated, "_row", "left_semi").dropDuplicates(["_row"])
+    return kept.join(repeated, "_row", "left_anti").unionByName(once).select(*docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

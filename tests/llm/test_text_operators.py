@@ -17,7 +17,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from corpus_pipeline import known_language
+from corpus_pipeline import known_language, one_of_near_copies
 from ledgerline.llm.byte_bpe import SPLIT, decode_ids, default_ranks_file, encode_texts, read_ranks
 from ledgerline.llm.languages import with_language
 from ledgerline.llm.line_labels import fit_line_model, line_quality
@@ -173,6 +173,16 @@ def test_corpus_without_languages_keeps_all_texts_with_letters(spark):
     assert sorted((x.doc_id, x.lang) for x in rows) == [(3, None), (4, None)]
 
 
+def test_one_row_stays_of_each_group_of_near_copies(spark):
+    first, second, third, fourth = (" ".join(f"{x}{k}" for k in range(40)) for x in "abcd")
+    rows = [(5, first), (7, first), (7, second), (7, second), (None, second), (None, third), (None, third),
+            (9, fourth), (3, fourth + " more")]
+    docs = spark.createDataFrame([(*x, "en", "s", 0) for x in rows], DOCS)
+    kept = one_of_near_copies(spark, docs, "").collect()
+    assert sorted((x.text, x.doc_id) for x in kept) == [
+        (first, 5), (second, 7), (third, None), (fourth + " more", 3)]
+
+
 @pytest.fixture(scope="module")
 def real(spark, tables_medium):
     return (spark.read.parquet(f"{tables_medium}/documents.parquet"),
