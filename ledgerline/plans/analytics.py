@@ -26,6 +26,7 @@ from ledgerline.functions.columns import (
     url_path,
     width_bucket,
 )
+from ledgerline.operators.numbering import number_rows
 from ledgerline.operators.ranking import column_values, keep_greatest
 from ledgerline.operators.reshape import (
     blank_strings_to_null,
@@ -373,12 +374,11 @@ def homepage_hosts(profiles: DataFrame) -> DataFrame:
 def category_value_counts(profiles: DataFrame) -> DataFrame:
     """Distinct categories by use, with a 1-based position (count desc, value asc, NULL first).
 
-    The position is a global order over the distinct values, so it runs on
-    the grouped result, whose size is the number of distinct categories.
+    The position is a global order over the distinct values, which are sorted
+    in parallel, as free text may hold any number of them.
     """
-    counts = column_values(profiles, "category")
-    w = Window.orderBy(F.col("rows").desc(), F.col("category").asc_nulls_first())
-    return counts.withColumn("position", F.row_number().over(w).cast("int"))
+    counts = number_rows(column_values(profiles, "category"), F.col("rows").desc(), F.col("category").asc_nulls_first())
+    return counts.withColumn("position", (F.col("position") + 1).cast("int"))
 
 
 def category_slugs(profiles: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from ledgerline.plans.analytics import coin_venue_coverage
+from ledgerline.plans.analytics import category_value_counts, coin_venue_coverage
 
 D = dt.date
 
@@ -76,3 +76,11 @@ def test_jobs_return_unstored_results_without_a_checkpoint_folder(spark, monkeyp
     df = spark.createDataFrame([(1,)], "v int")
     assert jobs.publish(df, None) is df
     assert jobs.output_path(spark, "x", "/shared/out") == "/shared/out/x"
+
+
+def test_category_positions_without_one_task_for_all(spark):
+    profiles = spark.createDataFrame([(x,) for x in ["b", "b", "a", None, "c", "c"]], "category string")
+    counts = category_value_counts(profiles)
+    assert sorted((x.position, x.category, x["rows"]) for x in counts.collect()) == [
+        (1, "b", 2), (2, "c", 2), (3, None, 1), (4, "a", 1)]
+    assert "row_number" not in counts._jdf.queryExecution().toString()
