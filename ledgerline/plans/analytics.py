@@ -38,7 +38,6 @@ from ledgerline.operators.reshape import (
     unpivot,
 )
 from ledgerline.plans.staging import PAYLOAD_FIELDS, field_value, parse_payloads, readable
-from ledgerline.session import cut_lineage
 
 # Accepted listing status values, compared exactly.
 LISTING_STATUSES = ["active", "delisted", "suspended"]
@@ -491,7 +490,7 @@ def nearest_venue(venues: DataFrame) -> DataFrame:
                               .alias("distance_km"),
                               (2 * F.sqrt(F.when(h > 1, F.lit(1.0)).otherwise(h))).alias("__chord"))
         best = (scored.groupBy("venue_id").agg(F.min(F.struct("distance_km", "other", "__chord")).alias("__b"))
-                .transform(cut_lineage))
+                .checkpoint())
         certain = F.lit(True) if last else F.col("__b.__chord") <= F.lit(size * (1 - 1e-9))
         done = best.where(certain).select("venue_id", F.col("__b.other").alias("nearest_venue_id"),
                                           F.col("__b.distance_km").alias("distance_km"))

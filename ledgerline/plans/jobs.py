@@ -22,7 +22,7 @@ from ledgerline.checks import rules
 from ledgerline.plans import analytics, market_checks, marts
 from ledgerline.plans.staging import stage_snapshots
 from ledgerline.plans.tables import publish_view, replace_table
-from ledgerline.session import checkpoint_root_or_none
+from ledgerline.session import checkpoint_root
 from ledgerline.sources.landing import load_report, response_parse_report
 
 
@@ -45,21 +45,18 @@ def staged(spark: SparkSession, tables_dir: str, reused: bool = False) -> DataFr
     return publish(rows, output_path(spark, "staged_snapshots"))
 
 
-def output_path(spark: SparkSession, name: str, output_dir: str | None = None) -> str | None:
+def output_path(spark: SparkSession, name: str, output_dir: str | None = None) -> str:
     """Where a job publishes ``name``: under ``output_dir`` or a new checkpoint folder.
 
-    None when neither is available; the job then returns its result unstored.
+    Raises if neither is set, as nothing could be stored then.
     """
     if output_dir:
         return f"{output_dir.rstrip('/')}/{name}"
-    root = checkpoint_root_or_none(spark)
-    return f"{root}/{name}-{uuid.uuid4().hex[:12]}" if root else None
+    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def publish(df: DataFrame, path: str | None, partition_by: list[str] | None = None) -> DataFrame:
-    """Replace the table at ``path`` with ``df`` and return what was stored (``df`` without a path)."""
-    if path is None:
-        return df
+def publish(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Replace the table at ``path`` with ``df`` and return what was stored."""
     replace_table(df, path, partition_by=partition_by or [])
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
@@ -84,9 +81,11 @@ def market_dominance(spark, tables_dir, output_dir: str | None = None):
     return publish(marts.sorted_for_storage(marts.market_dominance(staged(spark, tables_dir, reused=True))), path)
 
 
-def top_movers_daily(spark, tables_dir):
-    """The movers mart, published as a view evaluated on read."""
-    return publish_view(marts.top_movers_daily(staged(spark, tables_dir, reused=True)), "top_movers_daily")
+def top_movers_daily(spark, tables_dir, output_dir: str | None = None):
+    """The movers mart, published as a catalog view over the stored staging table."""
+    path = output_path(spark, "stg_market_snapshots", output_dir)
+    replace_table(staged(spark, tables_dir).hint("rebalance", "ingestion_date"), path, ["ingestion_date"])
+    return publish_view(spark, "top_movers_daily", marts.MOVERS_VIEW, path)
 
 
 def top_gainers_per_day(spark, tables_dir):
@@ -111,11 +110,13 @@ def staging_checks(spark, tables_dir, output_dir: str | None = None):
 
 
 def mart_checks(spark, tables_dir, output_dir: str | None = None):
-    """The ten mart checks; offending rows are stored per mart and check."""
-    s = staged(spark, tables_dir, reused=True)
-    store = output_path(spark, "mart_check_failures", output_dir)
-    return market_checks.mart_checks(marts.daily_market_summary(s), marts.market_dominance(s),
-                                     marts.top_movers_daily(s), store)
+    """Publish the three marts and run their ten checks; offending rows are stored per mart and check."""
+    rows = staged(spark, tables_dir, reused=True)
+    summary, dominance, movers = (
+        publish(build(rows), output_path(spark, name, output_dir))
+        for name, build in (("daily_market_summary", marts.daily_market_summary),
+                            ("market_dominance", marts.market_dominance), ("top_movers_daily", marts.top_movers_daily)))
+    return market_checks.mart_checks(summary, dominance, movers, output_path(spark, "mart_check_failures", output_dir))
 
 
 def graded_check_report(spark, tables_dir, error_above: int = 100, output_dir: str | None = None,

@@ -35,6 +35,16 @@ MOVERS_COLUMNS = [
     "total_volume_usd", "market_cap_usd", "market_cap_rank", "rank_by_gain", "rank_by_loss",
 ]
 
+# The movers as a view over the staging table: the rows of `top_movers_daily`.
+MOVERS_VIEW = """
+SELECT CAST(ingestion_date AS DATE) AS report_date, coin_id, symbol, coin_name, current_price_usd,
+       price_change_pct_24h, total_volume_usd, market_cap_usd, market_cap_rank,
+       CAST(RANK() OVER (PARTITION BY ingestion_date ORDER BY price_change_pct_24h DESC) AS BIGINT) AS rank_by_gain,
+       CAST(RANK() OVER (PARTITION BY ingestion_date ORDER BY price_change_pct_24h) AS BIGINT) AS rank_by_loss
+FROM {table}
+WHERE price_change_pct_24h IS NOT NULL
+"""
+
 
 def daily_market_summary(staged: DataFrame) -> DataFrame:
     """One row per staged row with ``price_range_usd`` and ``pct_supply_in_circulation``.

@@ -1,18 +1,19 @@
 """The daily end-to-end refresh as one Spark job.
 
-Steps, in order: load the day's staged files into the raw table, verify the
-load landed, grade the raw table's freshness, upsert staging, rebuild the
+Steps, in order: load the staged files that no earlier run has loaded into the raw
+table, verify the load landed, grade the raw table's freshness, upsert staging, rebuild the
 summary and dominance tables, publish the movers view, run the staging and
 mart checks. A step that raises, a failed verification, an ``error``
 freshness grade or any failing check marks the step ``failed`` and every
 later step ``skipped``; a ``warn`` grade is reported and the run goes on.
 Checks run last, so a failure there leaves the published data in place and
-keeps the offending rows.
+keeps the offending rows. Why a step failed is logged.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,10 @@ from ledgerline.checks import rules
 from ledgerline.plans import market_checks, marts
 from ledgerline.plans.staging import read_staging, run_incremental
 from ledgerline.plans.tables import publish_view, replace_table
-from ledgerline.sources.landing import load_landing_folder, read_raw
+from ledgerline.sources.landing import read_raw
+from ledgerline.sources.new_files import load_new_files
+
+LOG = logging.getLogger(__name__)
 
 STEPS = ["load", "verify", "freshness", "stage", "summary", "dominance", "movers", "checks"]
 
@@ -57,7 +61,7 @@ def run_daily_refresh(spark: SparkSession, paths: RefreshPaths, as_of: dt.dateti
     statuses: list[str] = []
 
     def load():
-        load_landing_folder(spark, paths.landing, paths.raw, load_ts=as_of, glob=paths.landing_glob)
+        load_new_files(spark, paths.landing, paths.raw, load_ts=as_of, glob=paths.landing_glob)
 
     def verify():
         row = rules.recent_load(read_raw(spark, paths.raw), "ingestion_timestamp", as_of).first()
@@ -81,7 +85,7 @@ def run_daily_refresh(spark: SparkSession, paths: RefreshPaths, as_of: dt.dateti
         replace_table(dom, paths.dominance)
 
     def movers():
-        publish_view(marts.top_movers_daily(read_staging(spark, paths.staging)), paths.movers_view)
+        publish_view(spark, paths.movers_view, marts.MOVERS_VIEW, paths.staging)
 
     def checks():
         staged = read_staging(spark, paths.staging)
@@ -95,7 +99,7 @@ def run_daily_refresh(spark: SparkSession, paths: RefreshPaths, as_of: dt.dateti
 
     actions = [load, verify, freshness, stage, summary, dominance, movers, checks]
     failed = False
-    for action in actions:
+    for step, action in zip(STEPS, actions, strict=True):
         if failed:
             statuses.append("skipped")
             continue
@@ -103,6 +107,7 @@ def run_daily_refresh(spark: SparkSession, paths: RefreshPaths, as_of: dt.dateti
             outcome = action()
             statuses.append(outcome or "ok")
         except Exception:
+            LOG.exception("refresh at %s: step %s failed", as_of, step)
             statuses.append("failed")
             failed = True
     rows = [F.struct(F.lit(i + 1).alias("step_order"), F.lit(step).alias("step"), F.lit(status).alias("status"))

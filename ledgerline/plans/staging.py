@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 from ledgerline.functions.columns import ntz_literal, surrogate_key
 from ledgerline.operators.ranking import keep_greatest
 from ledgerline.plans.tables import (
+    existing_partitions,
     path_exists,
     read_mark,
     recover_pending_upsert,
@@ -268,19 +269,23 @@ def restage_days(spark: SparkSession, raw: DataFrame, target_path: str,
                  days: Sequence[dt.date]) -> dict:
     """Recompute the chosen ingestion days from all their raw rows.
 
-    Only the partitions of those days are rewritten (dynamic partition
-    overwrite); every other day is left byte for byte. Days without any raw
-    row keep their current partition and are reported back.
+    Only the partitions of those days are overwritten; every other day is left byte
+    for byte. A chosen day without any raw row ends up empty and is reported back.
     """
     days = sorted(set(days))
     chosen = raw.where(day_window(days))
     present = set(batch_days(chosen)[0])
     staged = stage_snapshots(chosen)
     if present:
-        (staged.select(*STAGING_COLUMNS).hint("rebalance", "ingestion_date")
+        (staged.hint("rebalance", "ingestion_date")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("ingestion_date").parquet(target_path))
-    return {"rewritten": sorted(present), "without_raw_rows": [d for d in days if d not in present]}
+    missing = [d for d in days if d not in present]
+    for day in {str(d) for d in missing} & existing_partitions(spark, target_path, "ingestion_date"):
+        # Dynamic overwrite leaves partitions without new rows, so this one is named.
+        (staged.limit(0).drop("ingestion_date").write.mode("overwrite")
+         .parquet(f"{target_path.rstrip('/')}/ingestion_date={day}"))
+    return {"rewritten": sorted(present), "without_raw_rows": missing}
 
 
 def read_staging(spark: SparkSession, path: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Table sinks on plain Parquet: full replace, views, keyed partition upserts.
+"""Table sinks on plain Parquet: full replace, catalog views, keyed partition upserts.
 
 Plain Parquet has no ``MERGE``. A keyed upsert is expressed as: read the
 target partitions the batch touches, drop rows whose key the batch carries,
@@ -42,6 +42,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern, on any file system."""
+    fs, p = _fs_path(spark, pattern)
+    return sorted(str(status.getPath().toString()) for status in fs.globStatus(p) or [])
+
+
 def read_table_or_none(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
     """The Parquet table at ``path`` read with ``schema``, or None when missing."""
     if not path_exists(spark, path):
@@ -59,10 +65,16 @@ def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     writer.parquet(path)
 
 
-def publish_view(df: DataFrame, name: str) -> DataFrame:
-    """Publish ``df`` as a temporary view evaluated on every read."""
-    df.createOrReplaceTempView(name)
-    return df.sparkSession.table(name)
+def publish_view(spark: SparkSession, name: str, sql: str, table_path: str) -> DataFrame:
+    """Publish ``sql`` as a catalog view and return it.
+
+    ``{table}`` in the text stands for the Parquet table at ``table_path``. Each read
+    lists the table's files anew, so the view follows every rewrite, and it lives as
+    long as the catalog does, not just this session.
+    """
+    source = "parquet.`" + table_path.replace("`", "``") + "`"
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {sql.replace('{table}', source)}")
+    return spark.table(name)
 
 
 def read_mark(spark: SparkSession, table_path: str) -> dt.datetime | None:

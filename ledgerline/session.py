@@ -33,23 +33,6 @@ def build_session(app_name: str = "ledgerline", master: str | None = None,
     return builder.getOrCreate()
 
 
-def checkpoint_root_or_none(spark: SparkSession) -> str | None:
-    """The session's shared checkpoint folder, or None when none is configured."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    return root.rstrip("/") if root else None
-
-
-def cut_lineage(df):
-    """``df.checkpoint()`` into the session's checkpoint folder; ``df`` itself when none is set."""
-    if spark_has_checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
-    return df
-
-
-def spark_has_checkpoint_dir(spark: SparkSession) -> bool:
-    return bool(spark.sparkContext.getCheckpointDir())
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and scratch tables.
 

@@ -6,16 +6,16 @@ file loads, the lineage ``(file_name, line_number)`` of each row. Rows never
 pass through the driver: files are read by executors, parsed with Spark's
 JSON functions and appended.
 
-Staged files are gzip NDJSON. Gzip is not splittable, so a file is read
-whole by one task either way; reading it as one ``wholetext`` row keeps the
-1-based position of every line, which ``spark.read.text`` would lose.
+Staged files are NDJSON, usually compressed with gzip. They are read line by
+line, so a file may be larger than an executor's memory; each line's number
+follows from its place in the block of the file that Spark reads in one task.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -56,11 +56,11 @@ def read_raw(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMA).option("recursiveFileLookup", True).parquet(path)
 
 
-def append_raw(rows: DataFrame, path: str) -> None:
-    """Append landed rows to the raw table at ``path``."""
+def append_raw(rows: DataFrame, path: str, mode: str = "append") -> None:
+    """Add landed rows to the raw table at ``path``; ``mode`` is Spark's write mode."""
     cols = [F.col(f.name).cast(f.dataType).alias(f.name) if f.name in rows.columns
             else F.lit(None).cast(f.dataType).alias(f.name) for f in RAW_SCHEMA.fields]
-    rows.select(*cols).write.mode("append").parquet(path)
+    rows.select(*cols).write.mode(mode).parquet(path)
 
 
 # Saved API responses.
@@ -107,21 +107,26 @@ def response_parse_report(responses: DataFrame) -> DataFrame:
     )
 
 
-# Staged NDJSON files.
+def land_api_responses(responses: DataFrame, raw_path: str, report_path: str,
+                       source_api: str = DEFAULT_SOURCE) -> None:
+    """Append the responses' elements to the raw table, and the run's parse report to its own."""
+    append_raw(split_api_responses(responses, source_api), raw_path)
+    response_parse_report(responses).write.mode("append").parquet(report_path)
 
-def read_landing_files(spark: SparkSession, folder: str, glob: str | None = None) -> DataFrame:
-    """Staged NDJSON files under ``folder`` as ``(file_name, line_number, line)``.
 
-    ``file_name`` is the path relative to ``folder``. Files are found
-    recursively, or by ``glob`` (relative to ``folder``) when given.
-    """
-    # format("text").load(): DataFrameReader.text() would reset wholetext.
-    reader = spark.read.format("text").option("wholetext", True)
+# Staged NDJSON files.
+
+def landing_text(spark: SparkSession, folder: str, glob: str | None = None, fmt: str = "text") -> DataFrame:
+    """Staged files under ``folder``, found recursively or by ``glob`` (relative to it)."""
+    reader = spark.read.format(fmt).option("lineSep", "\n")
     if glob is None:
-        files = reader.option("recursiveFileLookup", True).load(folder)
-    else:
-        files = reader.load(f"{folder.rstrip('/')}/{glob}")
-    return file_lines(files, qualified_root(spark, folder))
+        return reader.option("recursiveFileLookup", True).load(folder)
+    return reader.load(f"{folder.rstrip('/')}/{glob}")
+
+
+def read_landing_files(spark: SparkSession, folder: str, glob: str | None = None) -> DataFrame:
+    """Staged NDJSON files as ``(file_name, line_number, line)``; names are relative to ``folder``."""
+    return numbered_lines(lines_with_origin(landing_text(spark, folder, glob), qualified_root(spark, folder)))
 
 
 def qualified_root(spark: SparkSession, folder: str) -> str:
@@ -132,21 +137,32 @@ def qualified_root(spark: SparkSession, folder: str) -> str:
     return str(fs.makeQualified(path).toString()).rstrip("/")
 
 
-def file_lines(files: DataFrame, root: str) -> DataFrame:
-    """Split whole-file text rows into numbered lines.
+def relative_file_name(root: str) -> Column:
+    """The name of a row's file relative to ``root``, its percent codes resolved."""
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    return F.when(F.startswith(path, F.lit(root + "/")), F.substring(path, len(root) + 2, 1 << 30)).otherwise(path)
+
+
+def lines_with_origin(text: DataFrame, root: str) -> DataFrame:
+    """Text lines with the ``file_name`` and ``block`` (offset in the file) that they were read from."""
+    return text.select(relative_file_name(root).alias("file_name"), F.col("_metadata.file_block_start").alias("block"),
+                       F.col("value").alias("line"))
+
+
+def numbered_lines(text: DataFrame) -> DataFrame:
+    """Number the lines of each file from 1, given lines with their file and block.
 
-    ``files`` has the ``value`` column of a ``wholetext`` read. A final line
-    break ends the last line rather than starting an empty one; an empty
-    file has no lines.
+    One task reads a block's lines in order, so their row ids are consecutive. The
+    lines of earlier blocks are counted in a pass of its own, which reads no text into
+    rows. A final line break ends the last line rather than starting an empty one.
     """
-    path = F.col("_metadata.file_path")
-    name = F.when(F.startswith(path, F.lit(root + "/")),
-                  F.substring(path, len(root) + 2, 1 << 30)).otherwise(path)
-    body = F.regexp_replace(F.col("value"), r"\n$", "")
-    lines = F.when(F.col("value") == "", F.array().cast("array<string>")).otherwise(F.split(body, "\n", -1))
-    exploded = files.select(name.alias("file_name"), F.posexplode(lines).alias("__pos", "line"))
-    return exploded.select("file_name", (F.col("__pos") + 1).cast("bigint").alias("line_number"),
-                           F.regexp_replace("line", r"\r$", "").alias("line"))
+    placed = text.withColumn("at", F.monotonically_increasing_id())
+    blocks = placed.groupBy("file_name", "block").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("lines"))
+    earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    shift = F.coalesce(F.sum("lines").over(earlier), F.lit(0)) - F.col("first") + 1
+    return (placed.join(blocks.select("file_name", "block", shift.alias("shift")), ["file_name", "block"])
+            .select("file_name", (F.col("at") + F.col("shift")).alias("line_number"),
+                    F.regexp_replace("line", r"\r$", "").alias("line")))
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:

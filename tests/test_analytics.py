@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
+from ledgerline.plans import jobs
 from ledgerline.plans.analytics import category_value_counts, coin_venue_coverage
 
 D = dt.date
@@ -68,13 +71,13 @@ def test_nearest_venue_grid_equals_brute_force(spark):
         assert abs(got[k][1] - d) < 1e-6
 
 
-def test_jobs_return_unstored_results_without_a_checkpoint_folder(spark, monkeypatch):
-    from ledgerline.plans import jobs
+def test_jobs_need_a_place_to_store_results(spark, monkeypatch):
+    def unset(session):
+        raise RuntimeError("not set")
 
-    monkeypatch.setattr(jobs, "checkpoint_root_or_none", lambda s: None)
-    assert jobs.output_path(spark, "x") is None
-    df = spark.createDataFrame([(1,)], "v int")
-    assert jobs.publish(df, None) is df
+    monkeypatch.setattr(jobs, "checkpoint_root", unset)
+    with pytest.raises(RuntimeError):
+        jobs.output_path(spark, "x")
     assert jobs.output_path(spark, "x", "/shared/out") == "/shared/out/x"
 
 

@@ -191,8 +191,10 @@ def test_restage_days_repairs_only_chosen_days(spark, scratch_dir):
     target = os.path.join(scratch_dir, "staging")
     morning = raw.where(F.hour("ingestion_timestamp") == 6)
     stage_snapshots(morning).write.partitionBy("ingestion_date").parquet(target)
-    report = restage_days(spark, raw, target, [dt.date(2026, 1, 2), dt.date(2026, 2, 1)])
-    assert report["without_raw_rows"] == [dt.date(2026, 2, 1)]
+    stale = read_staging(spark, target).limit(3).drop("ingestion_date")
+    stale.write.parquet(os.path.join(target, "ingestion_date=2026-02-01"))
+    report = restage_days(spark, raw, target, [dt.date(2026, 1, 2), dt.date(2026, 2, 1), dt.date(2026, 2, 2)])
+    assert report["without_raw_rows"] == [dt.date(2026, 2, 1), dt.date(2026, 2, 2)]
     staged = read_staging(spark, target)
     hours = {(r.ingestion_date.day, r.ingestion_timestamp.hour) for r in staged.collect()}
     assert hours == {(1, 6), (2, 18), (3, 6), (4, 6)}
@@ -254,6 +256,29 @@ def test_daily_refresh_stops_after_failed_step(spark, scratch_dir, example_raw):
         ["failed", "skipped", "skipped", "skipped", "skipped", "skipped", "skipped", "skipped"]
 
 
+def test_two_days_of_refresh_load_each_file_once_and_the_view_follows(spark, scratch_dir, caplog):
+    landing, raw = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "raw")
+    paths = RefreshPaths(landing=landing, raw=raw, movers_view="followed_movers",
+                         **{name: os.path.join(scratch_dir, name)
+                            for name in ("staging", "summary", "dominance", "check_failures")})
+    for day in (1, 2):
+        _write_landing(landing, f"{day}/markets.json.gz",
+                       [payload(coin, 50, change + day, 2, 1, 1, 2, rank=4) for coin, change in (("delta", 1.0), ("eta", -3.0))])
+        report = run_daily_refresh(spark, paths, dt.datetime(2026, 4, day, 12)).orderBy("step_order").collect()
+        assert [row.status for row in report] == ["ok"] * 8
+    loads = read_raw(spark, raw).groupBy("file_name").agg(F.min("ingestion_timestamp").alias("at"), F.count("*").alias("n"))
+    assert sorted(map(tuple, loads.collect())) == [("1/markets.json.gz", dt.datetime(2026, 4, 1, 12), 2),
+                                                   ("2/markets.json.gz", dt.datetime(2026, 4, 2, 12), 2)]
+    movers = spark.newSession().table("followed_movers")
+    assert movers.columns == marts.MOVERS_COLUMNS
+    wanted = marts.top_movers_daily(read_staging(spark, paths.staging))
+    assert not diff([tuple(r) for r in movers.collect()], [tuple(r) for r in wanted.collect()])
+    assert movers.select("report_date").distinct().count() == 2
+    run_daily_refresh(spark, RefreshPaths(**{**paths.__dict__, "landing": os.path.join(scratch_dir, "none")}),
+                      dt.datetime(2026, 4, 3, 12))
+    assert "step load failed" in caplog.text
+
+
 def test_raw_schema_round_trip(spark, scratch_dir, example_raw):
     path = os.path.join(scratch_dir, "raw")
     append_raw(example_raw, path)

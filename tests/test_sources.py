@@ -11,16 +11,22 @@ import json
 import os
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.sources.files import like_to_regex, read_csv_with_schema, tables_by_pattern, tables_by_prefix, union_tables
 from ledgerline.sources.landing import (
     append_raw,
+    land_api_responses,
+    landing_text,
     load_landing_folder,
+    read_landing_files,
     read_raw,
     response_parse_report,
     split_api_responses,
 )
+from ledgerline.sources import new_files
+from ledgerline.sources.new_files import load_new_files
 from ledgerline.streaming.ingest import start_ndjson_ingest
 
 
@@ -145,3 +151,73 @@ def test_stream_and_batch_loads_share_the_raw_table(spark, scratch_dir):
     append_raw(earlier, raw)
     ids = sorted(r.raw_payload for r in read_raw(spark, raw).collect())
     assert ids == ['{"id": "a"}', '{"id": "c"}', '{"id": "f"}', '{"id": "g"}', '{"id": "old"}', '{"id": "old"}']
+
+
+def _stored(spark, raw):
+    return sorted((r.file_name, r.line_number, r.ingestion_timestamp.day) for r in read_raw(spark, raw).collect())
+
+
+def test_each_load_takes_only_new_files(spark, scratch_dir):
+    landing, raw = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "raw")
+    for name in ("d1/f1.json.gz", "d1/f2.json.gz"):
+        _write(landing, name, FILES[name])
+    _write(landing, "d 1/a+b%20é.json.gz", ['{"id": "odd name"}'])
+    assert load_new_files(spark, landing, raw, dt.datetime(2026, 4, 1)) == 3
+    for name, lines in FILES.items():
+        _write(landing, name, lines)
+    assert load_new_files(spark, landing, raw, dt.datetime(2026, 4, 2)) == 2
+    assert load_new_files(spark, landing, raw, dt.datetime(2026, 4, 3)) == 0
+    assert _stored(spark, raw) == [("d 1/a+b%20é.json.gz", 1, 1), ("d1/f1.json.gz", 1, 1), ("d1/f2.json.gz", 1, 1),
+                                   ("d2/f3.json.gz", 2, 2), ("d2/f4.json.gz", 1, 2)]
+
+
+def test_stopped_load_is_finished_by_the_next(spark, scratch_dir, monkeypatch):
+    landing, raw = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "raw")
+    _write(landing, "d1/f1.json.gz", FILES["d1/f1.json.gz"])
+
+    def stopped(rows, path, mode):
+        append_raw(rows, path, mode)
+        os.remove(os.path.join(path, "_SUCCESS"))
+        raise RuntimeError("stopped before the load was complete")
+
+    monkeypatch.setattr(new_files, "append_raw", stopped)
+    with pytest.raises(RuntimeError):
+        load_new_files(spark, landing, raw, dt.datetime(2026, 4, 1))
+    monkeypatch.undo()
+    _write(landing, "d2/f4.json.gz", FILES["d2/f4.json.gz"])
+    assert load_new_files(spark, landing, raw, dt.datetime(2026, 4, 2)) == 2
+    assert _stored(spark, raw) == [("d1/f1.json.gz", 1, 1), ("d2/f4.json.gz", 1, 2)]
+
+
+def test_lines_of_a_file_read_in_many_blocks_are_numbered(spark, scratch_dir):
+    os.makedirs(os.path.join(scratch_dir, "landing"))
+    with open(os.path.join(scratch_dir, "landing", "large.json"), "w", newline="") as out:
+        out.writelines(f'{{"id": {k}}}' + (k % 7) * " " + ("\r\n" if k % 3 else "\n") for k in range(1, 20_001))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        lines = read_landing_files(spark, os.path.join(scratch_dir, "landing"))
+        assert lines.select("file_name").distinct().count() == 1
+        assert landing_text(spark, os.path.join(scratch_dir, "landing")).rdd.getNumPartitions() > 5
+        assert lines.where(F.get_json_object("line", "$.id").cast("long") == F.col("line_number")).count() == 20_000
+        assert lines.where("line like '%\r'").count() == 0
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
+def test_renewed_stream_keeps_earlier_rows(spark, scratch_dir):
+    landing, raw, ckpt = (os.path.join(scratch_dir, p) for p in ("landing", "raw", "checkpoint"))
+    for number, name in enumerate(["d1/f1.json.gz", "d2/f4.json.gz"]):
+        _write(landing, name, FILES[name])
+        start_ndjson_ingest(spark, landing, raw, ckpt, glob=f"d{number + 1}/*").awaitTermination()
+        os.rename(ckpt, f"{ckpt}-{number}")
+    assert [key[:2] for key in _stored(spark, raw)] == [("d1/f1.json.gz", 1), ("d2/f4.json.gz", 1)]
+
+
+def test_landing_responses_keeps_the_parse_report(spark, scratch_dir):
+    rows = [(1, None, None, 200, '[{"id": "a"}, {"id": "b"}]'), (2, None, None, 200, "[{"), (3, None, None, 429, "{}")]
+    responses = spark.createDataFrame(rows, "response_id long, requested_at timestamp_ntz, request_url string, "
+                                            "http_status int, body string")
+    land_api_responses(responses, f"{scratch_dir}/raw", f"{scratch_dir}/report")
+    assert read_raw(spark, f"{scratch_dir}/raw").count() == 2
+    assert tuple(spark.read.parquet(f"{scratch_dir}/report").first()) == (3, 2, 1, 0)
