@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import ntz_literal, trim_spaces
+from ledgerline.operators.numbering import number_rows
 from ledgerline.operators.reshape import quote
 from ledgerline.operators.setops import tagged_difference
 
@@ -188,78 +189,55 @@ def relationships_where(child: DataFrame, column: str, parent: DataFrame, field:
     return kids.join(keys, kids[quote(column)] == keys["__parent_key"], "left_anti")
 
 
-_BUCKETABLE = ("byte", "short", "integer", "long", "float", "double", "decimal", "date", "timestamp",
-               "timestamp_ntz")
+RANGE_ROWS = 100_000
 
 
 def with_neighbours(df: DataFrame, partition_by: Sequence[str], order_cols: Sequence[str],
-                    carry: Sequence[str], buckets: int = 64) -> DataFrame:
+                    carry: Sequence[str], range_rows: int = RANGE_ROWS) -> DataFrame:
     """Add the previous and next row's ``carry`` values in order, and first/last flags.
 
     Adds ``__prev_<c>``, ``__next_<c>``, ``__is_first`` and ``__is_last``.
     With a partition this is a plain ``lag``/``lead`` window. Without one,
     a window over the whole table would run in one task, so the rows are
-    split into value ranges of the first order column at approximate
-    quantiles (equal values share a range), each range is windowed on its
-    own, and the rows at range edges take their neighbours from a small
-    table of each range's first and last rows. Ties in the order are broken
-    by the carried columns, so the result does not depend on the split.
+    sorted in parallel, whatever their type, and cut into ranges of
+    ``range_rows``. Each range is windowed on its own, and the rows at its
+    edges take their neighbours from a small table of each range's first and
+    last rows. Ties in the order are broken by the carried columns.
     """
     order = [_c(c) for c in list(order_cols) + [c for c in carry if c not in order_cols]]
-    if partition_by or not buckets or buckets < 2 or \
-            df.schema[order_cols[0]].dataType.typeName() not in _BUCKETABLE:
-        w = Window.partitionBy(*[_c(p) for p in partition_by]).orderBy(*order)
-        out = df
-        for c in carry:
-            out = out.withColumn(f"__prev_{c}", F.lag(_c(c)).over(w)).withColumn(f"__next_{c}", F.lead(_c(c)).over(w))
-        return (out.withColumn("__is_first", F.lag(F.lit(1)).over(w).isNull())
-                .withColumn("__is_last", F.lead(F.lit(1)).over(w).isNull()))
-    key = _c(order_cols[0])
-    probs = [i / buckets for i in range(1, buckets)]
-    splits = df.agg(F.percentile_approx(key, probs, 10_000)).first()[0] or []
-    dtype = df.schema[order_cols[0]].dataType
-    edges = F.array(*[F.lit(x).cast(dtype) for x in sorted(set(splits))]) if splits else F.array().cast(
-        f"array<{dtype.simpleString()}>")
-    bucket = F.when(key.isNull(), F.lit(-1)).otherwise(F.size(F.filter(edges, lambda e: e < key)))
-    b = df.withColumn("__nb", bucket)
-    w = Window.partitionBy("__nb").orderBy(*order)
-    local = b
+    rows, keys, after = df, [_c(p) for p in partition_by], order
+    if not partition_by:
+        rows = number_rows(df, *order, name="__at").withColumn("__range", F.expr(f"__at div {range_rows}"))
+        keys, after = [F.col("__range")], [F.col("__at")]
+    w = Window.partitionBy(*keys).orderBy(*after)
+    packed = F.struct(*[_c(c).alias(c) for c in carry])
+    out = rows.withColumn("__prev", F.lag(packed).over(w)).withColumn("__next", F.lead(packed).over(w))
+    if not partition_by:
+        by_range = Window.orderBy("__range")  # one row per range: a bounded, tiny window
+        edges = rows.groupBy("__range").agg(F.min_by(packed, "__at").alias("__lo"), F.max_by(packed, "__at").alias("__hi"))
+        edges = edges.select("__range", F.lag("__hi").over(by_range).alias("__before"),
+                             F.lead("__lo").over(by_range).alias("__after"))
+        out = (out.join(edges, "__range").withColumn("__prev", F.coalesce("__prev", "__before"))
+               .withColumn("__next", F.coalesce("__next", "__after")).drop("__range", "__at", "__before", "__after"))
     for c in carry:
-        local = local.withColumn(f"__lag_{c}", F.lag(_c(c)).over(w)).withColumn(f"__lead_{c}", F.lead(_c(c)).over(w))
-    local = (local.withColumn("__first_b", F.lag(F.lit(1)).over(w).isNull())
-             .withColumn("__last_b", F.lead(F.lit(1)).over(w).isNull()))
-    names = list(dict.fromkeys(list(order_cols) + list(carry)))
-    packed = F.struct(*[_c(c).alias(c) for c in names])
-    ends = b.groupBy("__nb").agg(F.min(packed).alias("__lo"), F.max(packed).alias("__hi"))
-    by_range = Window.orderBy("__nb")  # one row per value range: a bounded, tiny window
-    ends = ends.select("__nb", F.lag("__hi").over(by_range).alias("__before"),
-                       F.lead("__lo").over(by_range).alias("__after"))
-    out = local.join(F.broadcast(ends), "__nb")
-    for c in carry:
-        out = (out.withColumn(f"__prev_{c}", F.when(F.col("__first_b"), F.col("__before")[c])
-                              .otherwise(F.col(f"__lag_{c}")))
-               .withColumn(f"__next_{c}", F.when(F.col("__last_b"), F.col("__after")[c])
-                           .otherwise(F.col(f"__lead_{c}"))))
-    out = (out.withColumn("__is_first", F.col("__first_b") & F.col("__before").isNull())
-           .withColumn("__is_last", F.col("__last_b") & F.col("__after").isNull()))
-    drop = ["__nb", "__first_b", "__last_b", "__before", "__after"] + \
-        [f"__lag_{c}" for c in carry] + [f"__lead_{c}" for c in carry]
-    return out.drop(*drop)
+        out = out.withColumn(f"__prev_{c}", F.col("__prev")[c]).withColumn(f"__next_{c}", F.col("__next")[c])
+    return (out.withColumn("__is_first", F.col("__prev").isNull()).withColumn("__is_last", F.col("__next").isNull())
+            .drop("__prev", "__next"))
 
 
 def sequential_values(df: DataFrame, column: str, interval: int | float = 1,
                       datepart: str | None = None, group_by: Sequence[str] = (),
                       order_by: str | None = None, previous_name: str | None = None,
-                      buckets: int = 64) -> DataFrame:
+                      range_rows: int = RANGE_ROWS) -> DataFrame:
     """Rows that are not the previous value plus ``interval`` (within each group).
 
     With ``datepart`` the step is that many calendar units. The first row of
     a group passes; gaps and repeats offend. Rows come back with the
     previous value in ``previous_<column>`` (or ``previous_name``). Without
-    groups the neighbours come from value ranges (see :func:`with_neighbours`).
+    groups the neighbours come from ranges of sorted rows (see :func:`with_neighbours`).
     """
     prev_name = previous_name or f"previous_{column}"
-    flagged = with_neighbours(df, group_by, [order_by or column], [column], buckets)
+    flagged = with_neighbours(df, group_by, [order_by or column], [column], range_rows)
     prev = F.col(f"__prev_{column}")
     if datepart is None:
         expected = prev + F.lit(interval)
@@ -367,9 +345,10 @@ def fewer_rows_than(a: DataFrame, b: DataFrame, group_by: Sequence[str] = (),
     return j.withColumn("row_count_delta", delta.cast("bigint"))
 
 
-def sum_as_failures(df: DataFrame, column: str) -> Column:
-    """Aggregate for failure numbers given as a sum with NULL as 0."""
-    return F.coalesce(F.sum(column), F.lit(0))
+def diff_failures(tag: str = "which_diff") -> Column:
+    """Failure number of :func:`equality`: its rows plus the imbalance between the two sides."""
+    side = F.col(tag)
+    return F.count(F.lit(1)) + F.abs(F.count_if(side == "a_minus_b") - F.count_if(side == "b_minus_a"))
 
 
 def equality(a: DataFrame, b: DataFrame, compare_columns: Sequence[str] | None = None,

@@ -6,6 +6,10 @@ aggregate of ``count_if`` columns: one scan, one tiny result. Offending rows
 are kept in one extra pass that writes every violation once, partitioned by
 check name; a check without offenders writes nothing.
 
+Checks of any other kind (keys, relationships, row counts, table diffs) are
+given by their offending rows and a formula that makes a failure number of
+them. The number is observed while the rows are written, in one pass.
+
 Grading follows ``warn_if`` / ``error_if`` thresholds such as ``"> 0"`` or
 ``">100"`` applied to a check's failure number.
 """
@@ -17,7 +21,7 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ledgerline.checks.rules import accepted_range_violation, not_null_violation
@@ -144,6 +148,40 @@ def graded_report(df: DataFrame, checks: Sequence[RowCheck], store_path: str | N
             .select("check_name", "failures", "severity"))
 
 
+@dataclass(frozen=True)
+class TableCheck:
+    """A check of any kind, given by its offending rows.
+
+    ``failures`` is an aggregate over them that gives the failure number; by default
+    it counts them. NULL, as from a sum over no rows, is 0.
+    """
+
+    name: str
+    offenders: DataFrame
+    failures: Column = field(default_factory=lambda: F.count(F.lit(1)))
+    warn_if: str = "> 0"
+    error_if: str = "> 0"
+
+    def severity(self, failures: int) -> str:
+        if threshold_holds(failures, self.error_if):
+            return "error"
+        return "warn" if threshold_holds(failures, self.warn_if) else "pass"
+
+
+def run_table_checks(checks: Sequence[TableCheck], store_path: str) -> DataFrame:
+    """Store each check's offending rows under its name and report ``(check_name, failures, severity)``."""
+    rows = []
+    for check in checks:
+        seen = Observation()
+        number = F.coalesce(check.failures, F.lit(0)).cast("bigint").alias("failures")
+        (check.offenders.observe(seen, number).write.mode("overwrite")
+         .parquet(f"{store_path.rstrip('/')}/{check.name}"))
+        failures = seen.get["failures"]
+        rows.append(F.struct(F.lit(check.name).alias("check_name"), F.lit(failures).cast("bigint").alias("failures"),
+                             F.lit(check.severity(failures)).alias("severity")))
+    return checks[0].offenders.sparkSession.range(1).select(F.inline(F.array(*rows)))
+
+
 def raise_on_error(report: DataFrame, severity_column: str = "severity") -> list:
     """Collect a (small) graded report and raise when any row is ``error``."""
     rows = report.collect()

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerline.operators.numbering import number_rows
 from ledgerline.operators.reshape import quote
 
 ColumnLike = Column | str
@@ -93,6 +94,27 @@ def column_values(df: DataFrame, column: str, order_by: Column | None = None,
     return out.limit(max_records) if max_records is not None else out
 
 
+def ranked_values(df: DataFrame | None, column: str, default: Sequence[str] | None = None,
+                  where: str | Column | None = None, name: str = "value") -> DataFrame:
+    """Distinct values of a text column with their 1-based ``position``, most used first.
+
+    Ties stand in order of the value, NULL first. ``df`` is None for a table that doesn't
+    exist: the values are then those of ``default``, in its own order, as they are if no
+    row matches. A missing table without a default is an error.
+    """
+    if df is None and default is None:
+        raise ValueError(f"there is no table to take {column} from, and no default")
+    if df is not None:
+        counts = column_values(df, column, where=where)
+        if default is None or not counts.isEmpty():
+            ranked = number_rows(counts, F.desc("rows"), F.col(quote(column)).asc_nulls_first())
+            return ranked.select((F.col("position") + 1).cast("int").alias("position"), F.col(quote(column)).alias(name))
+        df = counts
+    spark = SparkSession.active() if df is None else df.sparkSession
+    values = F.array(*map(F.lit, default)).cast("array<string>")
+    return spark.range(1).select(F.posexplode(values).alias("position", name)).withColumn("position", F.col("position") + 1)
+
+
 def single_value(df: DataFrame, column: str | None = None, default=None,
                  name: str = "value") -> DataFrame:
     """A one-row DataFrame holding the first cell of ``df`` (or ``default`` when empty).

@@ -6,7 +6,7 @@ import datetime as dt
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -258,6 +258,18 @@ def date_spine(spark: SparkSession, datepart: str, start_date, end_date,
     return ids.select(F.add_months(start, (F.col("id") * months).cast("int")).alias(name))
 
 
+def carry_forward(df: DataFrame, keys: Sequence[str], day: str, carried: str = "carried") -> DataFrame:
+    """Fill the days missing between a key's rows with copies of the row before.
+
+    ``df`` has at most one row per key and ``day`` (a DATE). Every day from a key's first
+    row to its last then has one; ``carried`` is true on the added ones.
+    """
+    following = F.lead(day).over(Window.partitionBy(*[F.col(quote(k)) for k in keys]).orderBy(day))
+    days = F.sequence(F.col(day), F.coalesce(F.date_sub(following, 1), F.col(day)))
+    return (df.withColumn("__days", days).withColumn("__day", F.explode("__days"))
+            .withColumn(carried, F.col("__day") > F.col(day)).withColumn(day, F.col("__day")).drop("__days", "__day"))
+
+
 def _as_date(v) -> dt.date:
     if isinstance(v, dt.datetime):
         return v.date()

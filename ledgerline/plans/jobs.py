@@ -17,11 +17,13 @@ import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerline.checks import rules
-from ledgerline.plans import analytics, market_checks, marts
+from ledgerline.checks import raise_on_error, rules
+from ledgerline.operators.ranking import ranked_values
+from ledgerline.plans import analytics, backfill, market_checks, marts, prices
 from ledgerline.plans.staging import stage_snapshots
-from ledgerline.plans.tables import publish_view, replace_table
+from ledgerline.plans.tables import path_exists, publish_view, replace_table
 from ledgerline.session import checkpoint_root
 from ledgerline.sources.landing import load_report, response_parse_report
 
@@ -31,6 +33,12 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def table_or_none(spark: SparkSession, tables_dir: str, name: str) -> DataFrame | None:
+    """The Parquet table ``name`` under ``tables_dir``, None if there is none."""
+    exists = path_exists(spark, f"{tables_dir.rstrip('/')}/{name}.parquet")
+    return table(spark, tables_dir, name) if exists else None
+
+
 def staged(spark: SparkSession, tables_dir: str, reused: bool = False) -> DataFrame:
     """Staging rows rebuilt from the raw landing table.
 
@@ -122,8 +130,6 @@ def mart_checks(spark, tables_dir, output_dir: str | None = None):
 def graded_check_report(spark, tables_dir, error_above: int = 100, output_dir: str | None = None,
                         fail_on_error: bool = False):
     """Staging checks graded against thresholds; with ``fail_on_error`` an error grade raises."""
-    from ledgerline.checks import raise_on_error
-
     store = output_path(spark, "graded_check_failures", output_dir)
     report = market_checks.graded_staging_checks(staged(spark, tables_dir, reused=True), error_above=error_above,
                                                  store_path=store)
@@ -132,6 +138,47 @@ def graded_check_report(spark, tables_dir, error_above: int = 100, output_dir: s
     return report
 
 
+def backfill_by_week(spark, tables_dir, output_dir: str | None = None):
+    """The staging table rebuilt week by week; returns the log of what each week read and wrote."""
+    return backfill.backfill_by_week(spark, table(spark, tables_dir, "market_raw"),
+                                     output_path(spark, "backfilled_snapshots", output_dir),
+                                     output_path(spark, "backfill_log", output_dir))
+
+
+def cross_table_check_report(spark, tables_dir, error_limits: dict[str, int] | None = None,
+                             output_dir: str | None = None, fail_on_error: bool = False):
+    """Row, key, relationship, row-count and table-diff checks graded by their own numbers and limits."""
+    report = market_checks.cross_table_checks(
+        staged(spark, tables_dir, reused=True), table(spark, tables_dir, "market_raw"),
+        table(spark, tables_dir, "coin_profiles"), table(spark, tables_dir, "daily_quote_archive"),
+        output_path(spark, "cross_table_failures", output_dir), error_limits or {})
+    if fail_on_error:
+        raise_on_error(report)
+    return report
+
+
+# Price series.
+
+def complete_price_history(spark, tables_dir):
+    """One price per coin and day without gaps: staged, from the archive, or carried forward."""
+    return prices.complete_price_history(staged(spark, tables_dir), table(spark, tables_dir, "daily_quote_archive"))
+
+
+def daily_price_candles(spark, tables_dir):
+    """Open, high, low and close of each coin per day over all raw quotes."""
+    return prices.daily_price_candles(table(spark, tables_dir, "market_raw"))
+
+
+def coin_risk_profile(spark, tables_dir):
+    """Per coin: total return, volatility and the deepest fall from an earlier peak."""
+    return prices.coin_risk_profile(staged(spark, tables_dir))
+
+
+def market_index_daily(spark, tables_dir):
+    """A daily market index, weighted by market cap, that entering and leaving coins don't move."""
+    return prices.market_index_daily(staged(spark, tables_dir))
+
+
 # Checks and audits on staging rows.
 
 def price_within_daily_range(spark, tables_dir):
@@ -320,6 +367,19 @@ def pivot_quote_assets(spark, tables_dir):
     return analytics.pivot_quote_assets(table(spark, tables_dir, "venue_listings"))
 
 
+def algorithm_choices_or_default(spark, tables_dir, default: tuple[str, ...] = ("SHA-256", "Scrypt")):
+    """Hashing algorithms to choose from, most used first: of active, future and retired profiles.
+
+    The retired ones may have no table. Requests without any profile get the default list.
+    """
+    profiles = table(spark, tables_dir, "coin_profiles")
+    requests = {"active": (profiles, "is_active"), "future": (profiles, "genesis_date > DATE'2100-01-01'"),
+                "missing": (table_or_none(spark, tables_dir, "retired_coin_profiles"), None)}
+    parts = [ranked_values(source, "hashing_algorithm", default, where, name="algorithm")
+             .select(F.lit(request).alias("request"), "position", "algorithm") for request, (source, where) in requests.items()]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
 def category_value_counts(spark, tables_dir):
     """Distinct categories by use, with a 1-based position (count desc, value asc, NULL first)."""
     return analytics.category_value_counts(table(spark, tables_dir, "coin_profiles"))

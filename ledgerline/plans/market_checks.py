@@ -10,13 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.checks import rules
 from ledgerline.checks.suite import (
     RowCheck,
+    TableCheck,
     accepted_range_check,
     graded_report,
     not_null_check,
     run_row_checks,
+    run_table_checks,
 )
+from ledgerline.plans import analytics
 
 
 def staging_check_list() -> list[RowCheck]:
@@ -96,3 +100,25 @@ def graded_staging_checks(staged: DataFrame, rank_since: str = "2026-03-01",
         checks.append(RowCheck(c.name, c.column, c.violation, where=where,
                                warn_if="> 0", error_if=f"> {error_above}"))
     return graded_report(staged, checks, store_path)
+
+
+def cross_table_checks(staged: DataFrame, raw: DataFrame, profiles: DataFrame, archive: DataFrame,
+                       store_path: str, error_limits: dict[str, int]) -> DataFrame:
+    """Report ``(check_name, failures, severity)`` of six checks within and between tables.
+
+    A check warns above 0 failures and is an error above its entry in ``error_limits``,
+    100 by default. Offending rows are stored under ``store_path`` by check.
+    """
+    rank_range = next(c for c in staging_check_list() if c.name == "accepted_range_market_cap_rank")
+    checks = [
+        (rank_range.name, staged.where(rank_range.offends()), F.count(F.lit(1))),
+        ("unique_symbol", analytics.shared_symbols(profiles), F.count(F.lit(1))),
+        ("relationships_coin_id", analytics.unprofiled_coins(staged, profiles), F.count(F.lit(1))),
+        ("equal_rowcount_archive", analytics.staging_rowcount_vs_archive(staged, archive)
+         .where("diff_count IS NULL OR diff_count > 0"), F.sum("diff_count")),
+        ("fewer_rows_than_raw", analytics.staging_fewer_than_raw(staged, raw)
+         .where("row_count_delta IS NULL OR row_count_delta > 0"), F.sum("row_count_delta")),
+        ("equality_archive", analytics.archive_equality(staged, archive), rules.diff_failures()),
+    ]
+    return run_table_checks([TableCheck(name, rows, number, error_if=f"> {error_limits.get(name, 100)}")
+                             for name, rows, number in checks], store_path)

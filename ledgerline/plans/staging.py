@@ -222,6 +222,13 @@ def batch_days(raw: DataFrame) -> tuple[list[dt.date], dt.datetime | None]:
     return days, (max(marks) if marks else None)
 
 
+def create_staging(spark: SparkSession, path: str) -> None:
+    """Make an empty staging table at ``path`` if there is none."""
+    if not path_exists(spark, path):
+        (spark.createDataFrame([], STAGING_SCHEMA).write.mode("overwrite")
+         .partitionBy("ingestion_date").parquet(path))
+
+
 def run_incremental(spark: SparkSession, raw: DataFrame, target_path: str) -> dict:
     """One incremental run of the staging table stored at ``target_path``.
 
@@ -238,9 +245,7 @@ def run_incremental(spark: SparkSession, raw: DataFrame, target_path: str) -> di
     batch = raw_after(raw, mark)
     days, new_mark = batch_days(batch)
     if new_mark is None:
-        if not path_exists(spark, target_path):
-            spark.createDataFrame([], STAGING_SCHEMA).write.mode("overwrite") \
-                .partitionBy("ingestion_date").parquet(target_path)
+        create_staging(spark, target_path)
         return {"mark": mark, "new_mark": mark, "days": 0}
     new_mark = max(new_mark, mark) if mark else new_mark
     staged = stage_snapshots(batch)
@@ -281,13 +286,21 @@ def restage_days(spark: SparkSession, raw: DataFrame, target_path: str,
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("ingestion_date").parquet(target_path))
     missing = [d for d in days if d not in present]
-    for day in {str(d) for d in missing} & existing_partitions(spark, target_path, "ingestion_date"):
-        # Dynamic overwrite leaves partitions without new rows, so this one is named.
-        (staged.limit(0).drop("ingestion_date").write.mode("overwrite")
-         .parquet(f"{target_path.rstrip('/')}/ingestion_date={day}"))
+    empty_days(spark, target_path, missing)
     return {"rewritten": sorted(present), "without_raw_rows": missing}
 
 
+def empty_days(spark: SparkSession, target_path: str, days: Sequence[dt.date]) -> None:
+    """Overwrite the stored partitions of ``days`` with no rows.
+
+    Dynamic overwrite leaves partitions that get no new rows, so they are named here.
+    """
+    nothing = T.StructType([f for f in STAGING_SCHEMA.fields if f.name != "ingestion_date"])
+    for day in {str(d) for d in days} & existing_partitions(spark, target_path, "ingestion_date"):
+        (spark.createDataFrame([], nothing).coalesce(1).write.mode("overwrite")
+         .parquet(f"{target_path.rstrip('/')}/ingestion_date={day}"))
+
+
 def read_staging(spark: SparkSession, path: str) -> DataFrame:
     """The staging table at ``path`` in staging column order."""
     return spark.read.schema(STAGING_SCHEMA).parquet(path).select(*STAGING_COLUMNS)

@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from ledgerline.checks import (
     CheckSuiteFailed,
     RowCheck,
+    TableCheck,
     accepted_range_check,
     graded_report,
     not_null_check,
     raise_on_error,
     rules,
     run_row_checks,
+    run_table_checks,
     threshold_holds,
 )
 
@@ -224,18 +226,44 @@ def test_ungrouped_ordered_checks_split_into_ranges_match_one_window(spark):
     values = [rnd.choice([None] + list(range(30))) for _ in range(200)]
     df = spark.createDataFrame([(i, v, None if v is None else v + rnd.choice([0, 1, 2]))
                                 for i, v in enumerate(values)], "id int, lo int, hi int")
-    for buckets in (1, 4, 16):
-        seq = sorted(tuple(r) for r in rules.sequential_values(df.select("lo"), "lo", buckets=buckets)
-                     .collect())
-        if buckets == 1:
-            want_seq = seq
-        assert seq == want_seq
-        rng = sorted(tuple(r) for r in rules.mutually_exclusive_ranges(df, "lo", "hi", tie_breakers=["id"])
-                     .select("id", "next_lower_bound", "lower_ok", "next_ok").collect())
-        one = rules.with_neighbours(df, [], ["lo", "hi", "id"], ["lo"], buckets=buckets)
-        brute = rules.with_neighbours(df, [], ["lo", "hi", "id"], ["lo"], buckets=1)
-        assert sorted(tuple(r) for r in one.collect()) == sorted(tuple(r) for r in brute.collect())
-        assert rng
+    wanted = []
+    present = sorted(v for v in values if v is not None)
+    for before, value in zip(present, present[1:]):
+        if value != before + 1:
+            wanted.append((value, before))
+    whole = rules.with_neighbours(df, [], ["lo", "hi", "id"], ["lo"]).collect()
+    for rows in (1, 7, 50):
+        found = rules.sequential_values(df.select("lo"), "lo", range_rows=rows)
+        assert sorted(map(tuple, found.collect())) == sorted(wanted)
+        split = rules.with_neighbours(df, [], ["lo", "hi", "id"], ["lo"], range_rows=rows)
+        assert sorted(map(str, split.collect())) == sorted(map(str, whole))
+
+
+def test_neighbours_in_text_order_need_no_window_over_all_rows(spark):
+    names = ["b", "a", None, "é", "Z", "a", "", "z"]
+    df = spark.createDataFrame([(k, x) for k, x in enumerate(names)], "id int, name string")
+    found = rules.with_neighbours(df, [], ["name", "id"], ["name", "id"], range_rows=3)
+    in_order = sorted(enumerate(names), key=lambda row: (row[1] is not None, (row[1] or "").encode(), row[0]))
+    ids = [k for k, _ in in_order]
+    columns = ["__prev_id", "__next_id", "__is_first", "__is_last"]
+    assert {row[0]: tuple(row[1:]) for row in found.select("id", *columns).collect()} == {
+        k: (ids[at - 1] if at else None, ids[at + 1] if at + 1 < len(ids) else None, at == 0, at == len(ids) - 1)
+        for at, k in enumerate(ids)}
+
+
+def test_table_checks_of_any_kind_are_graded_by_their_own_number(spark, scratch_dir):
+    a = spark.createDataFrame([(1, 5), (2, 5), (3, 7)], "k int, v int")
+    b = spark.createDataFrame([(1, 5), (4, 4)], "k int, v int")
+    report = run_table_checks([
+        TableCheck("rows", a.where("v > 5")),
+        TableCheck("keys", rules.unique(a, "v"), error_if="> 1"),
+        TableCheck("counts", rules.equal_rowcount(a, b), F.sum("diff_count"), error_if="> 100"),
+        TableCheck("diff", rules.equality(a, b), rules.diff_failures(), error_if="> 4"),
+        TableCheck("none", a.where("v > 9"), F.sum("v")),
+    ], scratch_dir)
+    assert [tuple(row) for row in report.collect()] == [
+        ("rows", 1, "error"), ("keys", 1, "warn"), ("counts", 1, "warn"), ("diff", 4, "warn"), ("none", 0, "pass")]
+    assert spark.read.parquet(f"{scratch_dir}/diff").count() == 3
 
 
 def test_verify_and_freshness_jobs_can_stop_the_run(spark, tables_small):
