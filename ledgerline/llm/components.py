@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.llm.compact import compact
+
 
 def _starred(links: DataFrame, outward: bool) -> DataFrame:
     """Tie each node's neighbours to the least node near it.
@@ -13,7 +15,8 @@ def _starred(links: DataFrame, outward: bool) -> DataFrame:
     lesser ones. Either way the links still connect the same nodes.
     """
     if outward:
-        links = links.union(links.select("low", "high"))
+        back = F.struct(F.col("low").alias("high"), F.col("high").alias("low"))
+        links = links.select(F.inline(F.array(F.struct("high", "low"), back)))
     least = links.groupBy("high").agg(F.min("low").alias("least"))
     near = links.join(least, "high")
     if outward:
@@ -34,13 +37,13 @@ def components(links: DataFrame) -> DataFrame:
     inward stars, stored between steps, until the links no longer change.
     """
     one, other = links.columns
-    stars = (links.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
-             .where(F.col(one).isNotNull() & F.col(other).isNotNull() & (F.col("high") != F.col("low")))
-             .distinct().checkpoint())
+    stars = compact(links.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
+                    .where(F.col(one).isNotNull() & F.col(other).isNotNull() & (F.col("high") != F.col("low")))
+                    .distinct())
     seen = None
     while True:
         state = stars.agg(F.count("*"), F.bit_xor(F.xxhash64("high", "low"))).first()
         if state == seen or not state[0]:
             return stars.select(F.col("high").alias("node"), F.col("low").alias("component"))
         seen = state
-        stars = _starred(_starred(stars, outward=True), outward=False).checkpoint()
+        stars = compact(_starred(_starred(stars, outward=True), outward=False))

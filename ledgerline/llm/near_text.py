@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.llm.compact import compact
 from ledgerline.llm.components import components
 from ledgerline.llm.minhash import band_keys, signature
 from ledgerline.llm.words import Words, distinct_per_text, text_slices
@@ -112,13 +113,13 @@ def near_text_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
                     F.first("n_shingles").alias("n")))
     rows = classes.select(F.col("first").alias("doc"), "n", F.explode("keys").alias("key"))
     shared = rows.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
-    shared = rows.join(shared, "key").checkpoint()
-    fullness = shared.groupBy("doc").agg(F.sum("members").alias("rank")).checkpoint()
+    shared = compact(rows.join(shared, "key"))
+    fullness = compact(shared.groupBy("doc").agg(F.sum("members").alias("rank")))
     sets = (texts.join(_light(fullness.select("doc"), fullness.count()), "doc", "left_semi")
             .mapInArrow(partial(_sets, size=shingle_words), "doc long, shingles array<long>, parity array<long>")
             .checkpoint())
 
-    parities = sets.select("doc", "parity", F.size("shingles").alias("total")).checkpoint()
+    parities = compact(sets.select("doc", "parity", F.size("shingles").alias("total")))
 
     links, turn = None, 0
     placed = fullness.withColumn("component", F.col("doc"))
@@ -133,22 +134,22 @@ def near_text_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         if links is not None:
             members = members.join(parities, "doc")
             likely, details = _may_be_alike(percent), ["total", "parity"]
-        members = members.checkpoint()
+        members = compact(members)
         if links is not None and members.isEmpty():
             break
         hubs = ((members if links is None else members.where("component != top")).groupBy("key", "part")
                 .agg(F.max(F.struct("rank", "doc", "component", "n", *details)).alias("hub")).drop("part"))
-        pairs = (members.join(hubs, "key")
-                 .where((F.col("component") != F.col("hub.component"))
-                        & (F.least("n", "hub.n") * 100 >= F.greatest("n", "hub.n") * percent) & likely)
-                 .select("doc", F.col("hub.doc").alias("hub")).distinct().checkpoint())
-        found = _alike(pairs, sets, percent).checkpoint()
+        pairs = compact(members.join(hubs, "key")
+                        .where((F.col("component") != F.col("hub.component"))
+                               & (F.least("n", "hub.n") * 100 >= F.greatest("n", "hub.n") * percent) & likely)
+                        .select("doc", F.col("hub.doc").alias("hub")).distinct())
+        found = compact(_alike(pairs, sets, percent))
         shared = members.select("doc", "n", "key").join(hubs.select("key", F.col("hub.doc").alias("doc")), ["key", "doc"], "left_anti")
         if links is None or not found.isEmpty():
             links = found if links is None else links.union(found)
             groups = components(links)
-            placed = (fullness.join(groups.withColumnRenamed("node", "doc"), "doc", "left")
-                      .withColumn("component", F.coalesce("component", "doc")).checkpoint())
+            placed = compact(fullness.join(groups.withColumnRenamed("node", "doc"), "doc", "left")
+                             .withColumn("component", F.coalesce("component", "doc")))
         turn += 1
 
     firsts = classes.select("same", "first").join(groups.withColumnRenamed("node", "first"), "first", "left")
