@@ -18,6 +18,7 @@ BUCKETS = 2048
 MOST_PER_LANGUAGE = 500
 AMBIGUOUS = 0.6
 UNKNOWN = "und"
+ADDED_COLUMNS = ("lang_pred", "score", "ambiguous")
 
 _LETTER = regex.compile(r"\p{L}")
 _LETTER_BYTES = np.full(256, 0x20, dtype=np.int64)
@@ -100,7 +101,7 @@ def with_language(docs: DataFrame, most_per_language: int = MOST_PER_LANGUAGE) -
         place = {name: k for k, name in enumerate(names)}
         model = LanguageModel(names, rows, np.array([place[x] for x in sample["lang"].to_pylist()]))
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    docs = docs.drop("lang_pred", "score", "ambiguous")
+    docs = docs.drop(*ADDED_COLUMNS)
 
     def predicted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

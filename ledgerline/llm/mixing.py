@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.operators.numbering import number_rows, number_within
@@ -11,6 +11,7 @@ WEIGHTS = (5, 2, 1)
 SHARE = 1.5
 MOST_COPIES = 2
 OFFSETS = 1 << 20
+SHIFTS = 32
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -51,7 +52,9 @@ def mix_plan(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float
     target by source size, to a running sum that starts at the source's random
     offset, and is taken once for each whole number that the sum passes. So copies
     differ by at most one within a source, spread evenly over short and long texts,
-    and a rerun with the same ``seed`` takes the same ones.
+    and a rerun with the same ``seed`` takes the same ones. In a small source one long
+    text more or less matters: of ``SHIFTS`` evenly spaced shifts of its offset, each
+    source uses the one that comes nearest to the target.
 
     A null or empty text has size 0; a null source is a source of its own. Rows that
     repeat an id are documents of their own. Other columns are ignored.
@@ -70,8 +73,16 @@ def mix_plan(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float
     expected = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     offset = F.pmod(F.xxhash64(F.lit(seed), "source_number"), F.lit(OFFSETS)) / F.lit(OFFSETS)
     earlier = F.col("before") + F.col("place")
-    copies = F.floor(offset + (earlier + 1) * expected) - F.floor(offset + earlier * expected)
-    return (numbered.withColumn("copies", copies.cast("long"))
+    summed = (numbered.withColumns({"from": offset + earlier * expected, "to": offset + (earlier + 1) * expected})
+              .drop("before", "place").checkpoint())
+
+    def copies(shift: Column | float) -> Column:
+        return (F.floor(F.col("to") + shift) - F.floor(F.col("from") + shift)).cast("long")
+
+    misses = [F.struct(F.abs(F.sum(copies(k / SHIFTS) * F.col("size")) - F.max("target")).alias("miss"),
+                       F.lit(k / SHIFTS).alias("shift")) for k in range(SHIFTS)]
+    best = summed.groupBy("source_number").agg(F.array_min(F.array(*misses))["shift"].alias("shift"))
+    return (summed.join(best, "source_number").withColumn("copies", copies(F.col("shift")))
             .select("doc_id", "source", "size", "source_size", "target", "copies",
                     (F.col("copies") * F.col("size")).alias("taken")))
 
@@ -82,10 +93,10 @@ def mix_documents(docs: DataFrame, **options) -> DataFrame:
     Rows that share an id, such as copies from an earlier mix, are all taken as often
     as the id's most taken row.
     """
-    copies = (mix_plan(docs, **options).groupBy(F.col("doc_id").alias("taken_id"))
-              .agg(F.max("copies").alias("copies")).where("copies > 0"))
-    return (docs.join(copies, F.col("doc_id").eqNullSafe(F.col("taken_id")))
-            .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    copies = (mix_plan(docs, **options).groupBy(F.col("doc_id").alias("_taken_id"))
+              .agg(F.max("copies").alias("_copies")).where("_copies > 0"))
+    return (docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_taken_id")))
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
             .select(*docs.columns))
 
 

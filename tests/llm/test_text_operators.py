@@ -21,6 +21,7 @@ from corpus_pipeline import known_language, one_of_near_copies
 from ledgerline.llm.byte_bpe import SPLIT, decode_ids, default_ranks_file, encode_texts, read_ranks
 from ledgerline.llm.languages import with_language
 from ledgerline.llm.line_labels import fit_line_model, line_quality
+from ledgerline.llm.mixing import mix_documents
 from ledgerline.llm.near_text import near_text_groups
 from ledgerline.llm.quality_model import quality_scores
 from ledgerline.llm.secret_layers import secret_spans
@@ -183,6 +184,24 @@ def test_one_row_stays_of_each_group_of_near_copies(spark):
         (first, 5), (second, 7), (third, None), (fourth + " more", 3)]
 
 
+def test_stages_keep_the_documents_own_columns(spark):
+    docs = _docs(spark, ["some words here", "more words there"])
+    own = docs.withColumns({"score": F.lit("own"), "copy": F.lit(7), "copies": F.lit(8), "taken_id": F.lit(9)})
+    assert {tuple(x)[-4:] for x in known_language(spark, own, "").collect()} == {("own", 7, 8, 9)}
+    mixed = mix_documents(own, share=2.0).collect()
+    assert len(mixed) == 4 and {tuple(x)[-4:] for x in mixed} == {("own", 7, 8, 9)}
+
+
+def test_rows_that_share_a_hash_by_chance_stay(spark, monkeypatch):
+    text = " ".join(f"w{k}" for k in range(40))
+    docs = spark.createDataFrame([(k, text + f" {k}", "en", "s", 0) for k in range(3)], DOCS)
+    assert one_of_near_copies(spark, docs, "").count() == 1
+    real_hash = F.xxhash64
+    monkeypatch.setattr(F, "xxhash64", lambda *columns: F.lit(1).cast("long") if columns[0] == "doc_id" and len(columns) == 3
+                        else real_hash(*columns))
+    assert one_of_near_copies(spark, docs, "").count() == 3
+
+
 @pytest.fixture(scope="module")
 def real(spark, tables_medium):
     return (spark.read.parquet(f"{tables_medium}/documents.parquet"),

@@ -53,6 +53,20 @@ def test_mix_meets_targets(spark):
     assert mix_plan(docs.limit(0)).count() == 0
 
 
+def test_small_sources_with_long_texts_come_near_their_targets(spark):
+    random = np.random.default_rng(1)
+    rows = [(10_000 * n + k, " ".join(["w"] * int(size)), None, f"s{n}", 0)
+            for n, texts in enumerate([3000, 50, 50, 50]) for k, size in enumerate(random.pareto(0.9, texts).clip(0, 150) * 20)]
+    plan = mix_plan(spark.createDataFrame(rows, DOCS)).collect()
+    for source in ("s0", "s1", "s2", "s3"):
+        own = sorted((row for row in plan if row.source == source), key=lambda row: row.size)
+        assert sum(row.taken for row in own) == pytest.approx(own[0].target, rel=0.05)
+        expected = own[0].target / own[0].source_size
+        # Whatever the offset, copies up to any text differ by less than one from those expected.
+        assert all(abs(sum(row.copies for row in own if row.size <= size) - expected * sum(row.size <= size for row in own)) < 1
+                   for size in {row.size for row in own})
+
+
 def test_shards_are_gapless_and_only_the_new_one_gains(spark):
     docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 7 > 0, "é").alias("text"))
     plan = shard_plan(docs, even_layout(2, 3, 4))
