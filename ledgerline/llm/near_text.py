@@ -152,6 +152,13 @@ def near_text_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
                              .withColumn("component", F.coalesce("component", "doc")))
         turn += 1
 
+    sound = prints.where("doc is not null and n_shingles > 0").select("doc", "same")
+    repeated = sound.groupBy("doc").agg((F.min("same") != F.max("same")).alias("several")).where("several").select("doc")
+    own = compact(sound.join(repeated, "doc").join(classes.select("same", F.col("first").alias("hub")), "same")
+                  .where("doc != hub").select("doc", "hub").distinct())
+    if not own.isEmpty():
+        groups = components(links.union(own))
+
     firsts = classes.select("same", "first").join(groups.withColumnRenamed("node", "first"), "first", "left")
     firsts = firsts.select("same", F.coalesce("component", "first").alias("component_id"))
     linked = F.when(F.col("doc").isNotNull() & (F.col("n_shingles") > 0), F.col("same"))

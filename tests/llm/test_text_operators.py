@@ -71,6 +71,14 @@ def test_near_text_groups_match_all_pairs(spark):
         k: (len(sets[k]), group[k], group[k] == k) for k in range(len(texts))}
 
 
+def test_a_repeated_id_joins_the_groups_of_its_texts(spark):
+    one, two, three = (" ".join(f"{mark}{k}" for k in range(30)) for mark in "abc")
+    rows = [(5, one), (7, one), (7, two), (9, two), (11, three), (11, three), (12, None)]
+    found = near_text_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((x.doc_id, x.component_id) for x in found) == [
+        (5, 5), (7, 5), (7, 5), (9, 5), (11, 11), (11, 11), (12, 12)]
+
+
 def test_near_text_groups_joined_by_their_edges_alone(spark):
     # Each text shares 85 percent of its words with the next one, and too few with others.
     texts = [" ".join(f"w{k}" for k in range(start, start + 200)) for start in range(0, 400, 16)]

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerline.llm.cover_tree import cover_tree, distances, near_rows
 from ledgerline.llm.huffman import Codebook, code_lengths
 from ledgerline.llm.mixing import mix_documents, mix_plan
 from ledgerline.llm.near_vectors import near_vector_groups
@@ -34,6 +35,49 @@ def test_vector_groups_match_all_pairs(spark):
     assert near_vector_groups(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
 
 
+def _brute_force(rows: list[tuple[int, np.ndarray]]) -> list[tuple[int, int, int]]:
+    units = np.array([x for _, x in rows])
+    units = units / np.linalg.norm(units, axis=1, keepdims=True)
+    near = units @ units.T >= 0.95
+    least = np.array([k for k, _ in rows])
+    for _ in rows:
+        least = np.where(near, least, least.max()).min(axis=1)
+    return sorted((k, int(near[at].sum()) - 1, int(least[at])) for at, (k, _) in enumerate(rows))
+
+
+@pytest.mark.parametrize("block_values", [40, 400, 1 << 19])
+def test_vectors_that_repeat_an_id_stay_apart_in_any_blocks(spark, block_values):
+    random = np.random.default_rng(3)
+    centres = np.repeat(random.normal(size=(12, 6)), 12, axis=0)
+    vectors = centres + random.normal(size=centres.shape) * 0.15
+    rows = [(int(k), x) for k, x in zip(random.integers(0, 90, len(vectors)), vectors, strict=True)]
+    found = near_vector_groups(spark.createDataFrame([(k, x.tolist()) for k, x in rows], "vec_id long, embedding array<double>"),
+                               block_values=block_values)
+    assert sorted((x.vec_id, x.n_links, x.component_id) for x in found.collect()) == _brute_force(rows)
+
+
+@pytest.mark.parametrize("spread, deep", [(0.02, 3), (0.1, 3), (10.0, 2)])
+def test_cover_trees_leave_out_far_pairs_only(spread, deep):
+    random = np.random.default_rng(2)
+    areas = np.repeat(random.normal(size=(8, 48)), 20, axis=0)
+    vectors = np.repeat(areas + random.normal(size=areas.shape) * 0.4, 10, axis=0)
+    vectors += random.normal(size=vectors.shape) * spread
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    tree, reach = cover_tree(vectors, 0.3), np.sqrt(0.1)
+    assert tree.depth() >= deep
+    compared = np.zeros((len(vectors), len(vectors)), dtype=np.int64)
+    for near, far in near_rows(tree, tree, reach):
+        compared[np.ix_(near, far)] += 1
+    assert compared.max() == 1 and compared[vectors @ vectors.T >= 0.95].all()
+    assert compared.mean() < 1 / 8, "no more than the pairs inside the eight areas"
+    waiting = [tree]
+    while waiting:
+        node = waiting.pop()
+        assert distances(vectors[node.rows], node.centre).max() <= node.radius + 1e-7
+        assert all(child.radius <= node.radius / 2 + 1e-7 for child in node.children)
+        waiting.extend(node.children)
+
+
 def test_mix_meets_targets(spark):
     random = np.random.default_rng(7)
     rows = [(k, " ".join(["w"] * int(random.integers(0, 40))), None, source, 0)
