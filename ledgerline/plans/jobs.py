@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.checks import raise_on_error, rules
 from ledgerline.operators.ranking import ranked_values
-from ledgerline.plans import analytics, backfill, market_checks, marts, prices
+from ledgerline.plans import analytics, backfill, coins, market_checks, marts, prices
 from ledgerline.plans.staging import stage_snapshots
 from ledgerline.plans.tables import path_exists, publish_view, replace_table
 from ledgerline.session import checkpoint_root
@@ -455,3 +455,27 @@ def load_report_per_file(spark, tables_dir):
 def api_response_report(spark, tables_dir):
     """One row: responses seen, successful, rejected as unparseable, and empty."""
     return response_parse_report(table(spark, tables_dir, "api_responses"))
+
+
+def landing_delivery_gaps(spark, tables_dir):
+    """Days for which no landing file was delivered, with the files on either side of each gap."""
+    return coins.landing_delivery_gaps(table(spark, tables_dir, "landing_lines"))
+
+
+# Coins across sources.
+
+def coin_registry(spark, tables_dir):
+    """Every coin that any source knows, with a gap-free number and the days it was quoted."""
+    others = (table(spark, tables_dir, name) for name in ("coin_profiles", "venue_listings", "daily_quote_archive"))
+    return coins.coin_registry(staged(spark, tables_dir), *others)
+
+
+def archive_price_reconciliation(spark, tables_dir):
+    """Archived closes against the raw quotes that were newest when they were exported."""
+    return coins.archive_price_reconciliation(table(spark, tables_dir, "daily_quote_archive"),
+                                              table(spark, tables_dir, "market_raw"))
+
+
+def venue_listing_history(spark, tables_dir):
+    """Per coin and day, the venues that open and close listings of it."""
+    return coins.venue_listing_history(table(spark, tables_dir, "venue_listings"))
