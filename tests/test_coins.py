@@ -7,6 +7,7 @@ import random
 
 from ledgerline.operators.asof import attach_latest
 from ledgerline.plans import coins
+from ledgerline.plans.attributes import extend_attribute_history
 
 
 def day(number: int) -> dt.date:
@@ -66,3 +67,20 @@ def test_registry_names_coins_by_profile_first(spark):
         (3, "a ", None, None, ["archive"], None, None),
         (4, "b", None, "New", ["archive", "feed", "listings"], day(1), day(4)),
         (5, "é", None, "e", ["profiles"], None, None)]
+
+
+def test_attribute_history_is_the_same_in_one_run_or_day_by_day(spark, scratch_dir):
+    rows = [("a", day(1), "x", "X", None), ("a", day(2), "x", "X", None), ("a", day(4), "x", "X", 1.0),
+            ("a", day(5), "x", "X", None), ("a", day(6), None, "X", None), ("b", day(5), None, None, None),
+            ("b", day(6), None, None, None), (None, day(1), "n", "N", None)]
+    staged = spark.createDataFrame(rows, "coin_id string, ingestion_date date, symbol string, coin_name string, max_supply double")
+    at_once = extend_attribute_history(spark, staged, f"{scratch_dir}/once").collect()
+    (staged.limit(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+     .parquet(f"{scratch_dir}/daily/run-00000009-stopped"))
+    for number in (1, 2, 2, 4, 5, 6, 6):
+        daily = extend_attribute_history(spark, staged.where(staged.ingestion_date == day(number)), f"{scratch_dir}/daily")
+    assert set(at_once) == set(daily.collect())
+    assert sorted(map(tuple, at_once), key=str) == [
+        ("a", 1, "x", "X", None, day(1), day(4)), ("a", 2, "x", "X", 1.0, day(4), day(5)),
+        ("a", 3, "x", "X", None, day(5), day(6)), ("a", 4, None, "X", None, day(6), None),
+        ("b", 1, None, None, None, day(5), None)]
