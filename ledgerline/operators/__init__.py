@@ -1,5 +1,6 @@
 """DataFrame-to-DataFrame operators: dedup, ranking, reshaping, unions, set ops."""
 
+from ledgerline.operators.asof import attach_latest
 from ledgerline.operators.ranking import (
     attach_single_value,
     column_values,
@@ -24,7 +25,8 @@ from ledgerline.operators.reshape import (
 from ledgerline.operators.setops import tagged_difference
 
 __all__ = [
-    "attach_single_value", "single_value", "column_values", "deduplicate", "keep_greatest", "rank_columns", "top_k_per_group",
+    "attach_latest", "attach_single_value",
+    "single_value", "column_values", "deduplicate", "keep_greatest", "rank_columns", "top_k_per_group",
     "blank_strings_to_null", "date_spine", "filtered_columns", "generate_series",
     "group_by_position", "intervals_between", "pivot", "select_all_except", "union_relations",
     "unpivot", "tagged_difference",
