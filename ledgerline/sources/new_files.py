@@ -72,5 +72,6 @@ def load_new_files(spark: SparkSession, folder: str, raw_path: str, load_ts: dt.
     if offered.isEmpty():
         return loaded
     number = max(plans, default=0) + 1
-    offered.coalesce(1).write.mode("overwrite").parquet(f"{raw_path}/{PLANS}/plan-{number}")
+    # The tasks that compare the names stay apart; only their results are gathered into few files.
+    offered.hint("rebalance").write.mode("overwrite").parquet(f"{raw_path}/{PLANS}/plan-{number}")
     return loaded + _store_rows(spark, folder, raw_path, number, source_api)

@@ -12,6 +12,7 @@ import os
 import time
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from ledgerline.sources.files import like_to_regex, read_csv_with_schema, tables_by_pattern, tables_by_prefix, union_tables
@@ -171,6 +172,38 @@ def test_each_load_takes_only_new_files(spark, scratch_dir):
                                    ("d2/f3.json.gz", 2, 2), ("d2/f4.json.gz", 1, 2)]
 
 
+def test_files_of_a_load_are_compared_in_many_tasks(spark, scratch_dir, monkeypatch):
+    landing, raw, seen = (os.path.join(scratch_dir, p) for p in ("landing", "raw", "seen"))
+    os.mkdir(seen)
+
+    @F.udf("boolean")
+    def noted(path):
+        with open(f"{seen}/{TaskContext.get().taskAttemptId()}", "a") as out:
+            out.write(path + "\n")
+        return True
+
+    def listed(spark, folder, glob=None, fmt="text"):
+        files = landing_text(spark, folder, glob, fmt)
+        return files.where(noted("_metadata.file_path")) if fmt == "binaryFile" else files
+
+    monkeypatch.setattr(new_files, "landing_text", listed)
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1")
+    try:
+        _write(landing, "d0/first.json.gz", ['{"id": "first"}'])
+        assert load_new_files(spark, landing, raw, dt.datetime(2026, 4, 1)) == 1
+        for k in range(6):
+            _write(landing, f"d1/f{k}.json.gz", [f'{{"id": {k}}}'])
+        assert load_new_files(spark, landing, raw, dt.datetime(2026, 4, 2)) == 6
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    files_per_task = []
+    for task in os.listdir(seen):
+        with open(os.path.join(seen, task)) as lines:
+            files_per_task.append(len(lines.readlines()))
+    assert sum(files_per_task) >= 8 and max(files_per_task) == 1
+
+
 def test_stopped_load_is_finished_by_the_next(spark, scratch_dir, monkeypatch):
     landing, raw = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "raw")
     _write(landing, "d1/f1.json.gz", FILES["d1/f1.json.gz"])
